@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.functions import row_fingerprint
-from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES
+from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
 from feederflow.operators import quality, reports, serving
 from feederflow.plans import pipeline
 from feederflow.session import ensure_utc, run_folder
 from feederflow.sinks.tables import Lakehouse, change_feed, file_ranges, write_clustered
+from feederflow.sources import landing as ld
 from feederflow.sources.feeds import Feeds, read_feeds, table_path
+from feederflow.streaming import ingest as stream_ingest
 
 DEFAULT_LOAD_TIME = datetime(2026, 7, 10, tzinfo=timezone.utc)
 DEFAULT_AS_OF = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -484,3 +486,100 @@ def clustered_feeder_files(spark: SparkSession, data_dir: str, partitions: int |
     path = run_folder(spark, "clustered") + "/feeder"
     write_clustered(rows, path, "max_hosting_capacity_mw", partitions)
     return file_ranges(spark, path, "max_hosting_capacity_mw")
+
+
+# ---------------------------------------------------------------- delivered files
+
+def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(data_dir, "landing_lines")).select(
+        "file_path", "line_no", "line", "arrived_at")
+
+
+def _bound_lines(lines: DataFrame) -> DataFrame:
+    width = ld.max_cells(lines)
+    return ld.bind_to_headers(ld.parse_cells(lines, width), ld.file_headers(lines), width)
+
+
+def landing_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names of each delivered file, raw and cleaned, with positions."""
+    return ld.header_names(_landing_lines(spark, data_dir))
+
+
+def landing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered data line as a map of cleaned header name to cell text."""
+    bound = _bound_lines(_landing_lines(spark, data_dir))
+    return bound.where(F.col("_guard").isNull()).select(
+        "feed", F.col("file_path").alias("source_file"), "line_no", F.col("named").alias("cells"))
+
+
+def landing_rescued_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered line, the cells that fit no known column of its feed."""
+    bound = _bound_lines(_landing_lines(spark, data_dir))
+    rescued = ld.rescued_cells(bound, ld.known_columns_of(F.col("feed")))
+    return bound.where(F.col("_guard").isNull()).select(
+        F.col("file_path").alias("source_file"), "line_no", rescued.alias("rescued")).where(F.size("rescued") > 0)
+
+
+def landing_lineage(spark: SparkSession, data_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Landing columns each delivered data line gets when loaded at one load time."""
+    t = F.lit(load_time).cast("timestamp")
+    return _landing_lines(spark, data_dir).where(F.col("line_no") > 1).select(
+        F.col("file_path").alias("source_file"), "line_no", F.col("file_path").alias("_source_file"),
+        t.alias("_ingested_at"), F.date_format(t, "yyyyMMddHHmmss").alias("_batch_id"))
+
+
+def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: header differences from the feed's known columns and ragged lines."""
+    lines = _landing_lines(spark, data_dir)
+    headers = ld.file_headers(lines)
+    known = ld.known_columns_of(F.col("feed"))
+    names = F.col("names")
+    in_header = F.filter(names, lambda x: F.array_contains(known, x))
+    in_known = F.filter(known, lambda x: F.array_contains(names, x))
+    per_file = headers.select(
+        "file_path", "feed",
+        F.exists("raw_names", lambda x: x.contains("\ufeff")).alias("has_bom"),
+        F.size(F.filter("raw_names", lambda x: F.regexp_replace(x, r"^\s+|\s+$", "") != x)).cast("int").alias(
+            "padded_names"),
+        F.array_sort(F.array_except(names, known)).alias("unknown_columns"),
+        F.array_sort(F.array_except(known, names)).alias("missing_columns"),
+        (in_header != in_known).alias("reordered"),
+        F.size(names).alias("_width"))
+    data = lines.where(F.col("line_no") > 1).select("file_path", ld.cell_count("line").alias("n_cells"))
+    widths = data.join(per_file.select("file_path", "_width"), "file_path").groupBy("file_path").agg(
+        F.count_if(F.col("n_cells") > F.col("_width")).alias("surplus_lines"),
+        F.count_if(F.col("n_cells") < F.col("_width")).alias("short_lines"))
+    return per_file.join(widths, "file_path", "left").select(
+        "feed", F.col("file_path").alias("source_file"), "has_bom", "padded_names", "unknown_columns",
+        "missing_columns", "reordered",
+        F.coalesce("surplus_lines", F.lit(0)).cast("bigint").alias("surplus_lines"),
+        F.coalesce("short_lines", F.lit(0)).cast("bigint").alias("short_lines"))
+
+
+# ---------------------------------------------------------------- streams over raw feeds
+
+def streaming_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per feed and load batch, counted by a checkpointed streaming aggregation."""
+    ensure_utc(spark)
+    folder = run_folder(spark, "batch-counts")
+    name = "batch_counts_" + folder.rsplit("-", 1)[-1]
+    streams = {n: stream_ingest.feed_stream(spark, table_path(data_dir, n),
+                                            spark.read.parquet(table_path(data_dir, n)).schema)
+               for n in FEED_NAMES}
+    stream_ingest.batch_counts_query(streams, f"{folder}/checkpoint", name).awaitTermination()
+    return spark.table(name)
+
+
+def streaming_latest_per_key(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Latest U2 queue row per request id, kept by per-micro-batch upserts; the keyed table."""
+    ensure_utc(spark)
+    folder = run_folder(spark, "queue-upserts")
+    path = table_path(data_dir, "u2_planned_der")
+    base = spark.read.parquet(path)
+    stream = stream_ingest.feed_stream(spark, path, base.schema, max_files_per_trigger)
+    spec = FEEDS["u2_planned_der"]
+    stream_ingest.latest_upserts_query(stream, spec.id_column, spec.columns, f"{folder}/upserts",
+                                       f"{folder}/checkpoint").awaitTermination()
+    upserts = spark.read.schema(base.schema).parquet(f"{folder}/upserts")
+    return cf.dedup_feed(upserts, "u2_planned_der").select(*base.columns)
