@@ -3,6 +3,7 @@
 from feederflow.functions.cleaning import (
     business_key,
     clean_header_name,
+    fingerprint_of,
     normalize_date,
     normalize_number,
     null_as_zero_sum,
@@ -15,6 +16,7 @@ from feederflow.functions.cleaning import (
 __all__ = [
     "business_key",
     "clean_header_name",
+    "fingerprint_of",
     "normalize_date",
     "normalize_number",
     "null_as_zero_sum",

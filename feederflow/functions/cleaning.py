@@ -60,9 +60,21 @@ def _encoded(c: Column) -> Column:
     return F.coalesce(text, F.lit("\\N"))
 
 
-def row_fingerprint(cols: Iterable[str | Column]) -> Column:
-    """SHA-256 hex of the values, unambiguously encoded: equal exactly when all values are equal."""
-    return F.sha2(F.concat_ws("|", *[_encoded(_col(c)) for c in cols]), 256)
+def row_fingerprint(cols: Iterable[str | Column], floating: Iterable[str] = ()) -> Column:
+    """SHA-256 hex of the values, unambiguously encoded: equal exactly when all values are equal.
+
+    Columns named in ``floating`` are doubles; -0.0 is encoded as 0.0, the value it equals.
+    """
+    floating = set(floating)
+    values = [(_col(c) + F.lit(0.0)) if isinstance(c, str) and c in floating else _col(c) for c in cols]
+    return F.sha2(F.concat_ws("|", *[_encoded(v) for v in values]), 256)
+
+
+def fingerprint_of(df, cols: Iterable[str]) -> Column:
+    """``row_fingerprint`` over columns of ``df``, its double columns recognised by type."""
+    cols = list(cols)
+    doubles = [f.name for f in df.schema.fields if f.name in cols and f.dataType.typeName() in ("double", "float")]
+    return row_fingerprint(cols, doubles)
 
 
 def business_key(utility: str | Column, natural_id: str | Column) -> Column:

@@ -71,10 +71,12 @@ def segment_rollup(typed: DataFrame, extra_group: Sequence[str] = ()) -> DataFra
     Colour, notes and each lineage column are independent maxima. Partial aggregation keeps
     a feeder holding a large share of all segments cheap: each task ships one row per feeder.
     """
+    # -0.0 and 0.0 compare equal, so an extreme over both could be either; adding 0.0 makes
+    # it 0.0 whatever the row order.
     return typed.groupBy("circuit_id", *extra_group).agg(
-        F.max("_voltage").alias("voltage_kv"),
-        F.max("_max_hc").alias("max_hosting_capacity_mw"),
-        F.min("_min_hc").alias("min_hosting_capacity_mw"),
+        (F.max("_voltage") + F.lit(0.0)).alias("voltage_kv"),
+        (F.max("_max_hc") + F.lit(0.0)).alias("max_hosting_capacity_mw"),
+        (F.min("_min_hc") + F.lit(0.0)).alias("min_hosting_capacity_mw"),
         F.max("_hca_date").alias("hca_refresh_date"),
         F.max("_color").alias("map_color"),
         _null("double").alias("dg_connected_since_refresh"),

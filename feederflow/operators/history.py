@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.functions import row_fingerprint
+from feederflow.functions import fingerprint_of
 from feederflow.model import ENTITIES, FEED_NAMES, EntitySpec
 from feederflow.operators import conform as cf
 from feederflow.sources.feeds import Feeds
@@ -78,7 +78,7 @@ def versions_from_loads(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     """
     key = spec.key
     by_load = Window.partitionBy(key).orderBy(LOAD_NO)
-    hashed = rows.withColumn("row_hash", row_fingerprint(spec.tracked))
+    hashed = rows.withColumn("row_hash", fingerprint_of(rows, spec.tracked))
     opened = (hashed.withColumn("_prev_hash", F.lag("row_hash").over(by_load))
               .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("row_hash"))))
     return (opened.withColumn("effective_from", F.col("load_time"))
@@ -183,7 +183,7 @@ def replay_history(feeds: Feeds, entity: str, calendar: DataFrame | None = None)
 # ---------------------------------------------------------------- one incremental load
 
 def with_fingerprint(incoming: DataFrame, spec: EntitySpec) -> DataFrame:
-    return incoming.withColumn("row_hash", row_fingerprint(spec.tracked))
+    return incoming.withColumn("row_hash", fingerprint_of(incoming, spec.tracked))
 
 
 def detect_changes(history: DataFrame, incoming: DataFrame, spec: EntitySpec) -> DataFrame:

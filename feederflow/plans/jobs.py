@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederflow.functions import row_fingerprint
+from feederflow.functions import fingerprint_of
 from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
@@ -70,7 +70,7 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conformed circuit's hash of its nine tracked columns."""
     circuits = cf.conform_circuit(_feeds(spark, data_dir))
-    return circuits.select("circuit_bk", row_fingerprint(CIRCUIT_TRACKED).alias("row_hash"))
+    return circuits.select("circuit_bk", fingerprint_of(circuits, CIRCUIT_TRACKED).alias("row_hash"))
 
 
 def business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,12 +563,11 @@ def streaming_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed and load batch, counted by a checkpointed streaming aggregation."""
     ensure_utc(spark)
     folder = run_folder(spark, "batch-counts")
-    name = "batch_counts_" + folder.rsplit("-", 1)[-1]
     streams = {n: stream_ingest.feed_stream(spark, table_path(data_dir, n),
                                             spark.read.parquet(table_path(data_dir, n)).schema)
                for n in FEED_NAMES}
-    stream_ingest.batch_counts_query(streams, f"{folder}/checkpoint", name).awaitTermination()
-    return spark.table(name)
+    stream_ingest.batch_counts_query(streams, f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+    return stream_ingest.read_batch_counts(spark, f"{folder}/counts").select("feed", "batch_id", "ingested_at", "rows")
 
 
 def streaming_latest_per_key(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -57,9 +57,9 @@ U2P = ["INTERCONNECTION_QUEUE_REQUEST_ID", "DER_INTERCONNECTION_LOCATION", "DER_
 CONFORMED_CIRCUITS_SQL = f"""
 WITH u1 AS (
   SELECT Circuits_Phase3_CIRCUIT AS circuit_id, 'U1' AS source_utility,
-         max({num('NYHCPV_csv_FVOLTAGE')}) AS voltage_kv,
-         max({num('NYHCPV_csv_FMAXHC')}) AS max_hosting_capacity_mw,
-         min({num('NYHCPV_csv_FMINHC')}) AS min_hosting_capacity_mw,
+         max({num('NYHCPV_csv_FVOLTAGE')}) + 0.0 AS voltage_kv,
+         max({num('NYHCPV_csv_FMAXHC')}) + 0.0 AS max_hosting_capacity_mw,
+         min({num('NYHCPV_csv_FMINHC')}) + 0.0 AS min_hosting_capacity_mw,
          max({dt('NYHCPV_csv_FHCADATE')}) AS hca_refresh_date,
          max(NYHCPV_csv_NMAPCOLOR) AS map_color,
          CAST(NULL AS DOUBLE) AS dg_connected_since_refresh,
