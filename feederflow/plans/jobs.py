@@ -183,22 +183,28 @@ def distinct_der_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- histories
 
+def _stored_history(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """One entity's Type 2 history over the monthly loads, stored and read back."""
+    lake = _lake(spark, f"{entity}-history")
+    lake.bootstrap()
+    feeds = _feeds(spark, data_dir)
+    lake.rewrite("silver", entity, hist.replay_history(feeds, entity), sort_within=[ENTITIES[entity].key])
+    return lake.read("silver", entity)
+
+
 def circuit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 circuit history over the monthly loads, stored and read back."""
-    lake, h = _stored_histories(spark, _feeds(spark, data_dir), "circuit-history")
-    return h["circuit"]
+    return _stored_history(spark, data_dir, "circuit")
 
 
 def installed_der_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 installed DER history over the monthly loads, stored and read back."""
-    lake, h = _stored_histories(spark, _feeds(spark, data_dir), "installed-history")
-    return h["installed_der"]
+    return _stored_history(spark, data_dir, "installed_der")
 
 
 def planned_der_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 planned DER history over the monthly loads, stored and read back."""
-    lake, h = _stored_histories(spark, _feeds(spark, data_dir), "planned-history")
-    return h["planned_der"]
+    return _stored_history(spark, data_dir, "planned_der")
 
 
 def _last_load(feeds: Feeds) -> tuple[DataFrame, DataFrame, object]:

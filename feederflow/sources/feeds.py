@@ -46,9 +46,19 @@ class Feeds:
         return self.map(lambda _, df: df.where(F.col("_ingested_at") <= F.lit(instant)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The scan spread over the session's cores when it has fewer splits than cores.
+
+    A large table already has many splits and is left alone; a small one held in a single
+    file would otherwise parse, clean and pre-aggregate on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Every raw feed table and the crosswalk from one folder of Parquet tables."""
-    frames = {n: read_table(spark, folder, n) for n in FEED_NAMES}
+    frames = {n: spread(read_table(spark, folder, n)) for n in FEED_NAMES}
     return Feeds(**frames, der_type_map=read_table(spark, folder, "der_type_map"))
 
 
