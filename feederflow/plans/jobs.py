@@ -588,3 +588,31 @@ def streaming_latest_per_key(spark: SparkSession, data_dir: str, max_files_per_t
                                        f"{folder}/checkpoint").awaitTermination()
     upserts = spark.read.schema(base.schema).parquet(f"{folder}/upserts")
     return cf.dedup_feed(upserts, "u2_planned_der").select(*base.columns)
+
+
+# ---------------------------------------------------------------- further history views
+
+def der_state_as_of(spark: SparkSession, data_dir: str, instant=DEFAULT_AS_OF) -> DataFrame:
+    """Every installed and planned DER as it stood at an instant, tagged by status."""
+    feeds = _feeds(spark, data_dir)
+    calendar = hist.load_calendar(feeds)
+    cols = ["der_bk", "source_utility", "der_id", "circuit_id", "has_valid_circuit_link", "der_type",
+            "nameplate_rating_mw", "source_file", "load_batch_id", "_ingested_at"]
+    inst = hist.state_as_of(hist.replay_installed_history(feeds, calendar), instant).select(
+        F.lit("installed").alias("der_status"), *cols)
+    plan = hist.state_as_of(hist.replay_planned_history(feeds, calendar), instant).select(
+        F.lit("planned").alias("der_status"), *cols)
+    return inst.unionByName(plan)
+
+
+def relinked_der(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current DER flagged unlinked although their circuit is now known, with the load that
+    first knew the circuit: the flags a refresh of link flags would turn true."""
+    feeds, h = _serving(spark, data_dir)
+    rows = serving.der_by_feeder(h["installed_der"], h["planned_der"])
+    known = h["circuit"].where("is_current").select("source_utility", "circuit_id")
+    first_seen = (h["circuit"].groupBy("source_utility", "circuit_id")
+                  .agg(F.min("effective_from").alias("circuit_known_since")))
+    stale = rows.where(~F.col("has_valid_circuit_link")).join(known, ["source_utility", "circuit_id"], "left_semi")
+    return stale.join(first_seen, ["source_utility", "circuit_id"], "left").select(
+        "der_status", "source_utility", "der_id", "circuit_id", "nameplate_rating_mw", "circuit_known_since")

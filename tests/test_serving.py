@@ -93,3 +93,27 @@ def test_serving_plan_pushes_threshold_and_has_no_cartesian_product(spark):
 
 def test_entry_count_at_smallest_scale(spark):
     assert jobs.feeders_over_threshold(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_relinked_der_are_the_stale_flag_orphans(spark):
+    folder = data_dir("odd")
+    relinked = jobs.relinked_der(spark, folder)
+    stale = jobs.orphan_der(spark, folder).where(F.col("reason") == "stale_flag").agg(F.sum("der_count")).first()[0]
+    assert relinked.count() == (stale or 0)
+    assert relinked.where(F.col("circuit_known_since").isNull()).count() == 0
+
+
+def test_der_state_at_the_last_load_is_the_current_state(spark):
+    folder = data_dir("sf0.001")
+    last = jobs.der_rows(spark, folder)
+    feeds_last = spark.read.parquet(f"{folder}/u1_circuits.parquet")
+    instant = feeds_last.agg(F.max("_ingested_at")).first()[0]
+    for name in ("u2_circuits", "u1_installed_der", "u2_installed_der", "u1_planned_der", "u2_planned_der"):
+        t = spark.read.parquet(f"{folder}/{name}.parquet").agg(F.max("_ingested_at")).first()[0]
+        instant = max(instant, t)
+    as_of = jobs.der_state_as_of(spark, folder, instant)
+    key = ["der_status", "source_utility", "der_id"]
+    assert as_of.select(*key).exceptAll(last.select(*key)).count() == 0
+    assert as_of.count() == last.count()
+    early = jobs.der_state_as_of(spark, folder, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))
+    assert early.count() == 0
