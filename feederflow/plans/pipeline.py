@@ -91,3 +91,14 @@ def monitoring_build(lake: Lakehouse) -> int:
     """Replace the quality snapshot from current history rows."""
     lake.replace("monitoring", "data_quality", quality.data_quality(read_histories(lake)))
     return lake.read("monitoring", "data_quality").count()
+
+
+def serve_feeders_over_threshold(lake: Lakehouse, threshold_mw: float = 8.0) -> DataFrame:
+    """Serving query 1 over the stored feeder table: the threshold reaches the Parquet scan,
+    and the table's capacity-ordered files let it skip files by their statistics."""
+    return serving.feeders_over_threshold(lake.read("platinum", "feeder"), threshold_mw)
+
+
+def serve_der_for_feeder(lake: Lakehouse, circuit_id: str) -> DataFrame:
+    """Serving query 2 over the stored der_by_feeder table, laid out by circuit id."""
+    return serving.der_for_feeder(lake.read("platinum", "der_by_feeder"), circuit_id)

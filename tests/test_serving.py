@@ -117,3 +117,20 @@ def test_der_state_at_the_last_load_is_the_current_state(spark):
     assert as_of.count() == last.count()
     early = jobs.der_state_as_of(spark, folder, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))
     assert early.count() == 0
+
+
+def test_stored_serving_tables_push_filters_into_the_scan(spark):
+    from feederflow.plans import pipeline
+    from feederflow.sources.feeds import read_feeds
+    from feederflow.operators import history as hist
+
+    feeds = read_feeds(spark, data_dir("sf0.001"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="serve-"), "serve")
+    pipeline.write_histories(lake, {e: hist.replay_history(feeds, e) for e in pipeline.ENTITY_ORDER})
+    pipeline.platinum_build(lake)
+    over = pipeline.serve_feeders_over_threshold(lake, 8.0)
+    plan = over._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(max_hosting_capacity_mw,8.0)" in plan
+    assert over.count() == jobs.feeders_over_threshold(spark, data_dir("sf0.001")).count()
+    one = pipeline.serve_der_for_feeder(lake, "36_30_45151")
+    assert "EqualTo(circuit_id,36_30_45151)" in one._jdf.queryExecution().executedPlan().toString()
