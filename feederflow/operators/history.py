@@ -47,10 +47,14 @@ def load_calendar(feeds: Feeds) -> DataFrame:
         part = feeds.feed(name).select(load_month().alias(LOAD_MONTH), "_ingested_at")
         stamps = part if stamps is None else stamps.unionByName(part)
     months = stamps.groupBy(LOAD_MONTH).agg(F.max("_ingested_at").alias("load_time"))
-    # One row per calendar month: a window over all of it is a single small task.
-    ordered = Window.orderBy(LOAD_MONTH)
-    return (months.withColumn(LOAD_NO, F.row_number().over(ordered))
-            .withColumn("n_loads", F.count(F.lit(1)).over(Window.partitionBy())))
+    # One row per calendar month, however large the feeds: it is computed once, brought to
+    # the driver and handed back as a small local table, so every join broadcasts it without
+    # scanning the feeds again.
+    rows = sorted(months.collect(), key=lambda r: r[LOAD_MONTH])
+    spark = months.sparkSession
+    schema = f"{LOAD_MONTH} timestamp, load_time timestamp, {LOAD_NO} int, n_loads int"
+    return spark.createDataFrame(
+        [(r[LOAD_MONTH], r["load_time"], i + 1, len(rows)) for i, r in enumerate(rows)], schema)
 
 
 def _with_month(df: DataFrame) -> DataFrame:

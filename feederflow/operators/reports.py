@@ -111,33 +111,38 @@ def _any_null(cols) -> Column:
 
 
 def duplicate_rows_report(feeds: Feeds) -> DataFrame:
-    """Per feed: copies, distinct and repeated keys, keys repeated in one file, tied latest keys."""
+    """Per feed: copies, distinct and repeated keys, keys repeated in one file, tied latest keys.
+
+    Exact copies collapse first (partial aggregation absorbs a row copied many times); per key,
+    one pass over (key, file) and one over (key, load time) meet in a null-safe join on the key.
+    """
+    metrics = ["total_rows", "extra_copies", "distinct_keys", "repeated_keys", "keys_twice_in_a_file",
+               "tied_latest_keys", "null_keys"]
     parts = []
     for name in FEED_NAMES:
-        spec = FEEDS[name]
         df = feeds.feed(name)
-        keys = list(spec.keys)
+        keys = list(FEEDS[name].keys)
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key_file = distinct_rows.groupBy(*keys, "_source_file").agg(F.count(F.lit(1)).alias("_n"))
-        per_key_time = distinct_rows.groupBy(*keys, "_ingested_at").agg(F.count(F.lit(1)).alias("_n"))
-        file_stats = per_key_file.groupBy(*keys).agg(
-            F.sum("_n").alias("_rows"), F.max("_n").alias("_max_in_file"))
-        time_stats = per_key_time.groupBy(*keys).agg(F.max(F.struct("_ingested_at", "_n")).alias("_latest"))
-        key_metrics = _stack([
-            file_stats.agg(F.count(F.lit(1)).alias("v")).select(F.lit("distinct_keys").alias("m"), "v"),
-            file_stats.agg(F.count_if(F.col("_rows") >= 2).alias("v")).select(F.lit("repeated_keys").alias("m"), "v"),
-            file_stats.agg(F.count_if(F.col("_max_in_file") >= 2).alias("v")).select(
-                F.lit("keys_twice_in_a_file").alias("m"), "v"),
-            time_stats.agg(F.count_if(F.col("_latest._n") >= 2).alias("v")).select(
-                F.lit("tied_latest_keys").alias("m"), "v"),
-            distinct_rows.agg(F.sum("_copies").alias("t"), F.count(F.lit(1)).alias("d")).select(
-                F.lit("extra_copies").alias("m"), (F.col("t") - F.col("d")).alias("v")),
-            df.agg(F.count(F.lit(1)).alias("v")).select(F.lit("total_rows").alias("m"), "v"),
-            df.agg(F.count_if(_any_null(keys)).alias("v")).select(F.lit("null_keys").alias("m"), "v"),
-        ])
-        parts.append(key_metrics.withColumn("feed", F.lit(name)))
-    metrics = ["total_rows", "extra_copies", "distinct_keys", "repeated_keys", "keys_twice_in_a_file",
-               "tied_latest_keys", "null_keys"]
+        by_file = (distinct_rows.groupBy(*keys, "_source_file").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.max("_n").alias("_max_in_file")))
+        by_time = (distinct_rows.groupBy(*keys, "_ingested_at").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)])
+                   .agg(F.max(F.struct("_ingested_at", "_n")).alias("_latest")))
+        on = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(keys)]
+        per_key = by_file.join(by_time, on, "inner").agg(
+            F.count(F.lit(1)).alias("distinct_keys"),
+            F.count_if(F.col("_rows") >= 2).alias("repeated_keys"),
+            F.count_if(F.col("_max_in_file") >= 2).alias("keys_twice_in_a_file"),
+            F.count_if(F.col("_latest._n") >= 2).alias("tied_latest_keys"))
+        per_row = distinct_rows.agg(
+            F.sum("_copies").alias("total_rows"),
+            (F.sum("_copies") - F.count(F.lit(1))).alias("extra_copies"),
+            F.coalesce(F.sum(F.when(_any_null(keys), F.col("_copies"))), F.lit(0)).alias("null_keys"))
+        for one in (per_key, per_row):
+            cols = [c for c in one.columns]
+            parts.append(one.select(F.lit(name).alias("feed"), F.explode(F.array(*[
+                F.struct(F.lit(c).alias("m"), F.col(c).cast("bigint").alias("v")) for c in cols])).alias("x"))
+                .select("feed", "x.m", "x.v"))
     stacked = _stack(parts)
     return stacked.groupBy("feed").agg(
         *[F.max(F.when(F.col("m") == m, F.col("v"))).cast("bigint").alias(m) for m in metrics])

@@ -216,6 +216,30 @@ LATE_FILES_SQL = " UNION ALL ".join(
 FROM {t} GROUP BY _source_file""" for t in _NUMERIC)
 
 
+_KEYS = {"u1_circuits": ["Circuits_Phase3_CIRCUIT", "NYHCPV_csv_NSECTION"], "u2_circuits": ["Master_CDF"],
+         "u1_installed_der": ["ProjectID"], "u2_installed_der": ["DER_ID"], "u1_planned_der": ["ProjectID"],
+         "u2_planned_der": ["INTERCONNECTION_QUEUE_REQUEST_ID"]}
+
+
+def _duplicates(t: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    null_key = " OR ".join(f"{c} IS NULL" for c in keys)
+    return f"""SELECT '{t}' AS feed,
+  (SELECT count(*) FROM {t}) AS total_rows,
+  (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_copies,
+  (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS distinct_keys,
+  (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) >= 2)) AS repeated_keys,
+  (SELECT count(*) FROM (SELECT DISTINCT {k} FROM (SELECT {k}, _source_file FROM (SELECT DISTINCT * FROM {t})
+     GROUP BY {k}, _source_file HAVING count(*) >= 2))) AS keys_twice_in_a_file,
+  (SELECT count(*) FROM (SELECT {k}, arg_max(n, _ingested_at) AS latest_n FROM
+     (SELECT {k}, _ingested_at, count(*) AS n FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k}, _ingested_at)
+     GROUP BY {k}) WHERE latest_n >= 2) AS tied_latest_keys,
+  (SELECT count(*) FROM {t} WHERE {null_key}) AS null_keys"""
+
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(_duplicates(t, k) for t, k in _KEYS.items())
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -233,4 +257,5 @@ def reference_sql() -> dict[str, str]:
         "null_as_zero_sum": INTERCONNECTION_COSTS_SQL,
         "crosswalk_lookup": CROSSWALK_TYPES_SQL,
         "late_file_report": LATE_FILES_SQL,
+        "duplicate_rows_report": DUPLICATE_ROWS_SQL,
     }

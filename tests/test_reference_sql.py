@@ -23,6 +23,7 @@ CASES = {
     "null_as_zero_sum": (jobs.interconnection_costs, ref.INTERCONNECTION_COSTS_SQL),
     "crosswalk_lookup": (jobs.crosswalk_types, ref.CROSSWALK_TYPES_SQL),
     "late_file_report": (jobs.late_files, ref.LATE_FILES_SQL),
+    "duplicate_rows_report": (jobs.duplicate_rows, ref.DUPLICATE_ROWS_SQL),
 }
 
 
