@@ -240,6 +240,81 @@ def _duplicates(t: str, keys: list[str]) -> str:
 DUPLICATE_ROWS_SQL = " UNION ALL ".join(_duplicates(t, k) for t, k in _KEYS.items())
 
 
+def _planned_conformed() -> str:
+    u1 = (f"SELECT ProjectID AS der_id, 'U1' AS source_utility, ProjectCircuitID AS circuit_id, "
+          f"{num('NamePlateRating')} AS nameplate_rating_mw, {dt('InServiceDate')} AS planned_in_service_date, "
+          f"ProjectStatus AS project_status FROM {latest('u1_planned_der', ['ProjectID'], U1P)}")
+    u2 = (f"SELECT INTERCONNECTION_QUEUE_REQUEST_ID, 'U2', DER_INTERCONNECTION_LOCATION, "
+          f"{num('DER_NAMEPLATE_RATING')}, {dt('PLANNED_INSTALLATION_DATE')}, DER_STATUS "
+          f"FROM {latest('u2_planned_der', ['INTERCONNECTION_QUEUE_REQUEST_ID'], U2P)}")
+    return f"({u1} UNION ALL {u2})"
+
+
+PLANNED_QUEUE_BY_MONTH_SQL = f"""
+SELECT source_utility, strftime(planned_in_service_date, '%Y-%m') AS in_service_month, count(*) AS projects,
+       {rsum('nameplate_rating_mw')} AS capacity_mw
+FROM {_planned_conformed()} GROUP BY ALL
+"""
+
+CROSS_FEED_DUPLICATES_SQL = f"""
+SELECT i.source_utility, i.der_id, i.circuit_id AS installed_circuit_id, p.circuit_id AS planned_circuit_id,
+       i.nameplate_rating_mw AS installed_mw, p.nameplate_rating_mw AS planned_mw, p.project_status
+FROM {_der_union('installed')} i JOIN {_planned_conformed()} p
+  ON i.source_utility = p.source_utility AND i.der_id = p.der_id
+WHERE i.der_id IS NOT NULL
+"""
+
+FEEDER_HEADROOM_SQL = f"""
+SELECT circuit_id, source_utility, max_hosting_capacity_mw, planned_capacity_mw,
+       max_hosting_capacity_mw - coalesce(planned_capacity_mw, 0.0) AS headroom_mw,
+       max_hosting_capacity_mw - coalesce(planned_capacity_mw, 0.0) < 0 AS overcommitted
+FROM {_feeder_counts()} WHERE max_hosting_capacity_mw IS NOT NULL
+"""
+
+TOP_FEEDERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY max_hosting_capacity_mw DESC, source_utility, circuit_id) AS INTEGER) AS rank,
+       circuit_id, source_utility, max_hosting_capacity_mw, installed_der_count, planned_der_count
+FROM {_feeder_counts()} WHERE max_hosting_capacity_mw > 8
+ORDER BY rank LIMIT 5
+"""
+
+
+def _validation(t: str) -> str:
+    parts = []
+    numeric, dates = _NUMERIC.get(t, []), _DATES.get(t, [])
+    for c in _COLUMNS[t]:
+        if c in numeric:
+            bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {num(c)} IS NULL)"
+        elif c in dates:
+            bad = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {dt(c)} IS NULL)"
+        else:
+            bad = "CAST(NULL AS BIGINT)"
+        parts.append(f"""SELECT '{t}' AS feed, '{c}' AS column_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS null_cells,
+  count(*) FILTER (WHERE regexp_full_match({c}, '[ \t\n\r\f\v]*')) AS blank_cells, {bad} AS bad_cells
+FROM {t}""")
+    return " UNION ALL ".join(parts)
+
+
+_COLUMNS = {"u1_circuits": U1C, "u2_circuits": U2C, "u1_installed_der": U1I, "u2_installed_der": U2I,
+            "u1_planned_der": U1P, "u2_planned_der": U2P}
+FEED_VALIDATION_SQL = " UNION ALL ".join(_validation(t) for t in _COLUMNS)
+
+HEADER_NAMES_SQL = r"""
+SELECT file_path AS source_file, CAST(pos AS INTEGER) AS position, raw_name,
+       replace(regexp_replace(raw_name, '^\s+|\s+$', '', 'g'), chr(65279), '') AS clean_name
+FROM (SELECT file_path, unnest(string_split(line, ',')) AS raw_name,
+             unnest(range(1, len(string_split(line, ',')) + 1)) AS pos
+      FROM landing_lines WHERE line_no = 1)
+"""
+
+LINEAGE_SQL = """
+SELECT file_path AS source_file, line_no, file_path AS _source_file,
+       TIMESTAMPTZ '2026-07-10 00:00:00+00' AS _ingested_at, '20260710000000' AS _batch_id
+FROM landing_lines WHERE line_no > 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -258,4 +333,11 @@ def reference_sql() -> dict[str, str]:
         "crosswalk_lookup": CROSSWALK_TYPES_SQL,
         "late_file_report": LATE_FILES_SQL,
         "duplicate_rows_report": DUPLICATE_ROWS_SQL,
+        "planned_queue_by_month": PLANNED_QUEUE_BY_MONTH_SQL,
+        "cross_feed_duplicate_projects": CROSS_FEED_DUPLICATES_SQL,
+        "feeder_headroom": FEEDER_HEADROOM_SQL,
+        "top_feeders_by_capacity": TOP_FEEDERS_SQL,
+        "feed_validation_report": FEED_VALIDATION_SQL,
+        "normalize_headers": HEADER_NAMES_SQL,
+        "lineage_columns": LINEAGE_SQL,
     }

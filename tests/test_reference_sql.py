@@ -24,6 +24,13 @@ CASES = {
     "crosswalk_lookup": (jobs.crosswalk_types, ref.CROSSWALK_TYPES_SQL),
     "late_file_report": (jobs.late_files, ref.LATE_FILES_SQL),
     "duplicate_rows_report": (jobs.duplicate_rows, ref.DUPLICATE_ROWS_SQL),
+    "planned_queue_by_month": (jobs.planned_queue_by_month, ref.PLANNED_QUEUE_BY_MONTH_SQL),
+    "cross_feed_duplicate_projects": (jobs.cross_feed_duplicates, ref.CROSS_FEED_DUPLICATES_SQL),
+    "feeder_headroom": (jobs.feeder_headroom, ref.FEEDER_HEADROOM_SQL),
+    "top_feeders_by_capacity": (jobs.top_feeders, ref.TOP_FEEDERS_SQL),
+    "feed_validation_report": (jobs.feed_validation, ref.FEED_VALIDATION_SQL),
+    "normalize_headers": (jobs.landing_header_names, ref.HEADER_NAMES_SQL),
+    "lineage_columns": (jobs.landing_lineage, ref.LINEAGE_SQL),
 }
 
 
