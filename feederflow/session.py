@@ -39,15 +39,19 @@ def shared_root(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``. Only a local session without one gets a fresh
     scratch folder of its own; on a cluster the setting is required.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="feederflow-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

@@ -52,8 +52,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already has many splits and is left alone; a small one held in a single
     file would otherwise parse, clean and pre-aggregate on one core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to splits (remote clients) read as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
