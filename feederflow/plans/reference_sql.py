@@ -204,7 +204,8 @@ FROM (SELECT source_utility, der_type_source, CAST(count(*) AS BIGINT) AS rows F
         UNION ALL SELECT 'U1', ProjectType FROM u1_planned_der
         UNION ALL SELECT 'U2', DER_TYPE FROM u2_planned_der)
       GROUP BY source_utility, der_type_source) p
-LEFT JOIN der_type_map m ON p.source_utility = m.source_utility AND p.der_type_source = m.der_type_source
+LEFT JOIN (SELECT DISTINCT * FROM der_type_map) m
+  ON p.source_utility = m.source_utility AND p.der_type_source = m.der_type_source
 """
 
 LATE_FILES_SQL = " UNION ALL ".join(
