@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feederflow.functions import normalize_date, normalize_number, rounded_sum
 from feederflow.model import DER_FEEDS, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
+from feederflow.operators.joins import left_join_spreading_nulls
 from feederflow.sources.feeds import Feeds
 
 
@@ -229,7 +230,8 @@ def orphan_der_report(der_rows: DataFrame, circuit_history: DataFrame) -> DataFr
     """Unlinked current DER per status, utility and reason: no link, unknown or stale flag."""
     known = (circuit_history.where("is_current").select("source_utility", "circuit_id").distinct()
              .withColumn("_known", F.lit(True)))
-    orphans = der_rows.where(~F.col("has_valid_circuit_link")).join(known, ["source_utility", "circuit_id"], "left")
+    orphans = left_join_spreading_nulls(der_rows.where(~F.col("has_valid_circuit_link")), known,
+                                        ["source_utility", "circuit_id"])
     reason = (F.when(F.col("circuit_id").isNull(), F.lit("no_link"))
               .when(F.col("_known"), F.lit("stale_flag")).otherwise(F.lit("unknown_circuit")))
     return orphans.groupBy("der_status", "source_utility", reason.alias("reason")).agg(
