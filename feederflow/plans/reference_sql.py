@@ -316,6 +316,43 @@ FROM landing_lines WHERE line_no > 1
 """
 
 
+CONFORMED_PLANNED_DER_SQL = f"""
+WITH u AS (
+  SELECT ProjectID AS der_id, 'U1' AS source_utility, ProjectCircuitID AS circuit_id, ProjectType AS der_type_source,
+         {num('NamePlateRating')} AS nameplate_rating_mw, CAST(NULL AS DOUBLE) AS inverter_nameplate_mw,
+         {dt('InServiceDate')} AS planned_in_service_date, {dt('CompletionDate')} AS completion_date,
+         ProjectStatus AS project_status, CAST(NULL AS VARCHAR) AS status_rationale,
+         CAST(NULL AS VARCHAR) AS queue_position, CAST(NULL AS DOUBLE) AS total_mw_for_substation,
+         _source_file AS source_file, _batch_id AS load_batch_id, _ingested_at
+  FROM {latest('u1_planned_der', ['ProjectID'], U1P)}
+  UNION ALL
+  SELECT INTERCONNECTION_QUEUE_REQUEST_ID, 'U2', DER_INTERCONNECTION_LOCATION, DER_TYPE,
+         {num('DER_NAMEPLATE_RATING')}, {num('INVERTER_NAMEPLATE_RATING')}, {dt('PLANNED_INSTALLATION_DATE')},
+         CAST(NULL AS DATE), DER_STATUS, DER_STATUS_RATIONALE, INTERCONNECTION_QUEUE_POSITION,
+         {num('TOTAL_MW_FOR_SUBSTATION')}, _source_file, _batch_id, _ingested_at
+  FROM {latest('u2_planned_der', ['INTERCONNECTION_QUEUE_REQUEST_ID'], U2P)})
+SELECT concat_ws('|', u.source_utility, u.der_id) AS der_bk, u.source_utility, u.der_id, u.circuit_id,
+       k.circuit_id IS NOT NULL AS has_valid_circuit_link, coalesce(m.der_type_canonical, 'OTHER') AS der_type,
+       u.der_type_source, u.nameplate_rating_mw, u.inverter_nameplate_mw, u.planned_in_service_date,
+       u.completion_date, u.project_status, u.status_rationale, u.queue_position, u.total_mw_for_substation,
+       u.source_file, u.load_batch_id, u._ingested_at
+FROM u
+LEFT JOIN (SELECT DISTINCT * FROM der_type_map) m
+  ON u.source_utility = m.source_utility AND u.der_type_source = m.der_type_source
+LEFT JOIN (SELECT DISTINCT source_utility, circuit_id FROM ({CONFORMED_CIRCUITS_SQL})) k
+  ON u.source_utility = k.source_utility AND u.circuit_id = k.circuit_id
+"""
+
+U2_INSTALLED_COMMON_COLUMNS_SQL = f"""
+SELECT DER_ID AS der_id, 'U2' AS source_utility, DER_INTERCONNECTION_LOCATION AS circuit_id,
+       DER_TYPE AS der_type_source, {num('DER_NAMEPLATE_RATING')} AS nameplate_rating_mw,
+       CAST(NULL AS MAP(VARCHAR, DOUBLE)) AS technology_mix, SERVICE_STREET_ADDRESS AS service_address,
+       {num('INTERCONNECTION_COST')} AS interconnection_cost, _source_file AS source_file,
+       _batch_id AS load_batch_id, _ingested_at
+FROM u2_installed_der
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -341,4 +378,6 @@ def reference_sql() -> dict[str, str]:
         "feed_validation_report": FEED_VALIDATION_SQL,
         "normalize_headers": HEADER_NAMES_SQL,
         "lineage_columns": LINEAGE_SQL,
+        "conform_planned_der": CONFORMED_PLANNED_DER_SQL,
+        "conform_columns": U2_INSTALLED_COMMON_COLUMNS_SQL,
     }

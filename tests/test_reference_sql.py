@@ -31,6 +31,8 @@ CASES = {
     "feed_validation_report": (jobs.feed_validation, ref.FEED_VALIDATION_SQL),
     "normalize_headers": (jobs.landing_header_names, ref.HEADER_NAMES_SQL),
     "lineage_columns": (jobs.landing_lineage, ref.LINEAGE_SQL),
+    "conform_planned_der": (jobs.conformed_planned_der, ref.CONFORMED_PLANNED_DER_SQL),
+    "conform_columns": (jobs.u2_installed_common_columns, ref.U2_INSTALLED_COMMON_COLUMNS_SQL),
 }
 
 
