@@ -49,7 +49,7 @@ def load_calendar(feeds: Feeds) -> DataFrame:
         stamps = part if stamps is None else stamps.unionByName(part)
     months = stamps.groupBy(LOAD_MONTH).agg(F.max("_ingested_at").alias("load_time"))
     # One row per calendar month, however large the feeds: it is computed once, brought to
-    # the driver and handed back as a small local table, so every join broadcasts it without
+    # the Spark driver and handed back as a small local table, so every join broadcasts it without
     # scanning the feeds again.
     rows = sorted(months.collect(), key=lambda r: r[LOAD_MONTH])
     spark = months.sparkSession

@@ -17,7 +17,7 @@ from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
 from feederflow.operators import quality, reports, serving
-from feederflow.plans import pipeline
+from feederflow.plans import stages
 from feederflow.session import ensure_utc, run_folder
 from feederflow.sinks.tables import Lakehouse, change_feed, file_ranges, write_clustered
 from feederflow.sources import landing as ld
@@ -36,7 +36,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 def _histories(feeds: Feeds) -> dict[str, DataFrame]:
     calendar = hist.load_calendar(feeds)
-    return {e: hist.replay_history(feeds, e, calendar) for e in pipeline.ENTITY_ORDER}
+    return {e: hist.replay_history(feeds, e, calendar) for e in stages.ENTITY_ORDER}
 
 
 def _lake(spark: SparkSession, label: str) -> Lakehouse:
@@ -47,8 +47,8 @@ def _lake(spark: SparkSession, label: str) -> Lakehouse:
 
 def _stored_histories(spark: SparkSession, feeds: Feeds, label: str) -> tuple[Lakehouse, dict[str, DataFrame]]:
     lake = _lake(spark, label)
-    pipeline.write_histories(lake, _histories(feeds))
-    return lake, pipeline.read_histories(lake)
+    stages.write_histories(lake, _histories(feeds))
+    return lake, stages.read_histories(lake)
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -210,7 +210,7 @@ def planned_der_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _last_load(feeds: Feeds) -> tuple[DataFrame, DataFrame, object]:
     """Circuit history before the last monthly load, its incoming rows and load time."""
     calendar = hist.load_calendar(feeds)
-    # One row per calendar month: small enough to bring to the driver.
+    # One row per calendar month: small enough to bring to the Spark driver.
     times = [r["load_time"] for r in calendar.orderBy(hist.LOAD_NO).select("load_time").collect()]
     last = times[-1]
     before = (hist.replay_circuit_history(feeds.upto(times[-2])) if len(times) > 1
@@ -250,7 +250,7 @@ def planned_history_steps(spark: SparkSession, data_dir: str,
     spec = ENTITIES["planned_der"]
     lake = _lake(spark, "planned-steps")
     lake.bootstrap()
-    steps = [(1, early, pipeline.latest_ingest_time(early)), (2, feeds, pipeline.latest_ingest_time(feeds))]
+    steps = [(1, early, stages.latest_ingest_time(early)), (2, feeds, stages.latest_ingest_time(feeds))]
     steps.append((3, feeds, steps[1][2]))
     out = []
     for step, view, t in steps:
@@ -267,8 +267,8 @@ def planned_history_steps(spark: SparkSession, data_dir: str,
 def silver_build(spark: SparkSession, data_dir: str, load_time=None) -> DataFrame:
     """One history load of all three entities from empty histories."""
     feeds = _feeds(spark, data_dir)
-    t = load_time or pipeline.latest_ingest_time(feeds)
-    report = pipeline.silver_build(_lake(spark, "silver"), feeds, t)
+    t = load_time or stages.latest_ingest_time(feeds)
+    report = stages.silver_build(_lake(spark, "silver"), feeds, t)
     return _rows(spark, report, "entity string, versions_added bigint, current_rows bigint")
 
 
@@ -440,7 +440,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every table of every layer, stacked."""
     feeds, h = _serving(spark, data_dir)
     tables = [(n, "all", feeds.feed(n)) for n in FEED_NAMES] + [("der_type_map", "all", feeds.der_type_map)]
-    for entity in pipeline.ENTITY_ORDER:
+    for entity in stages.ENTITY_ORDER:
         name = f"{entity}_history"
         tables += [(name, "all", h[entity]), (name, "current", h[entity].where("is_current"))]
     tables += [("feeder_summary", "all", serving.feeder_summary(h["circuit"], h["installed_der"], h["planned_der"])),
@@ -453,13 +453,13 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three current-state tables from stored histories."""
     lake, _ = _stored_histories(spark, _feeds(spark, data_dir), "gold")
-    return _rows(spark, pipeline.gold_build(lake), "entity string, rows_written bigint")
+    return _rows(spark, stages.gold_build(lake), "entity string, rows_written bigint")
 
 
 def platinum_build(spark: SparkSession, data_dir: str, pipeline_version: str | None = None) -> DataFrame:
     """Refresh both serving tables from stored histories."""
     lake, _ = _stored_histories(spark, _feeds(spark, data_dir), "platinum")
-    return _rows(spark, pipeline.platinum_build(lake, pipeline_version), "table_name string, rows_written bigint")
+    return _rows(spark, stages.platinum_build(lake, pipeline_version), "table_name string, rows_written bigint")
 
 
 def circuit_history_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,12 +81,14 @@ def _feeds_with(spark, **rows) -> Feeds:
 
 
 def _queue_row(status, month, circuit="F1"):
+    # A made-up U2 queue line for the tests below.
     at = dt.datetime(2025, month, 3, tzinfo=dt.timezone.utc)
     return ("Q1", circuit, "Solar", "1.5", None, None, "2027-01-01", status, None, "7", None,
             f"file:/landing/u2_planned_der/2025-{month:02d}/f.csv", at, at.strftime("%Y%m%d%H%M%S"))
 
 
 def _circuit_row(cid, month):
+    # A made-up U2 feeder line for the tests below.
     at = dt.datetime(2025, month, 2, tzinfo=dt.timezone.utc)
     return (cid, "13.2", "5", "1", None, "2025-01-01", "Green", "10", None,
             f"file:/landing/u2_circuits/2025-{month:02d}/c.csv", at, at.strftime("%Y%m%d%H%M%S"))

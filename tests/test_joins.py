@@ -8,6 +8,7 @@ from feederflow.operators.joins import left_join_spreading_nulls
 
 
 def test_null_keys_are_kept_unmatched_and_spread(spark):
+    # Made-up DER rows: one in four names circuit C1, the rest have no circuit.
     left = spark.range(4000).select(
         F.when(F.col("id") % 4 == 0, F.lit("C1")).alias("circuit_id"),
         F.lit("U1").alias("source_utility"), F.col("id"))

@@ -16,6 +16,7 @@ T = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _feeder(spark, caps):
+    # Made-up feeder rows with the given capacities.
     rows = [(f"F{i}", "U2", c, 0, 0, 0, T) for i, c in enumerate(caps)]
     df = spark.createDataFrame(rows, "circuit_id string, source_utility string, max_hosting_capacity_mw double, "
                                      "installed_der_count bigint, planned_der_count bigint, total_der_count bigint, "
@@ -120,17 +121,17 @@ def test_der_state_at_the_last_load_is_the_current_state(spark):
 
 
 def test_stored_serving_tables_push_filters_into_the_scan(spark):
-    from feederflow.plans import pipeline
+    from feederflow.plans import stages
     from feederflow.sources.feeds import read_feeds
     from feederflow.operators import history as hist
 
     feeds = read_feeds(spark, data_dir("sf0.001"))
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="serve-"), "serve")
-    pipeline.write_histories(lake, {e: hist.replay_history(feeds, e) for e in pipeline.ENTITY_ORDER})
-    pipeline.platinum_build(lake)
-    over = pipeline.serve_feeders_over_threshold(lake, 8.0)
+    stages.write_histories(lake, {e: hist.replay_history(feeds, e) for e in stages.ENTITY_ORDER})
+    stages.platinum_build(lake)
+    over = stages.serve_feeders_over_threshold(lake, 8.0)
     plan = over._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(max_hosting_capacity_mw,8.0)" in plan
     assert over.count() == jobs.feeders_over_threshold(spark, data_dir("sf0.001")).count()
-    one = pipeline.serve_der_for_feeder(lake, "36_30_45151")
+    one = stages.serve_der_for_feeder(lake, "36_30_45151")
     assert "EqualTo(circuit_id,36_30_45151)" in one._jdf.queryExecution().executedPlan().toString()
