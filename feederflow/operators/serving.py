@@ -43,10 +43,20 @@ def feeder_summary(circuit_history: DataFrame, installed_history: DataFrame,
 
     Freshness is the current version's effective_from: the load that last changed it.
     """
+    return feeder_summary_of_current(circuit_history, installed_history.where("is_current"),
+                                     planned_history.where("is_current"), pipeline_version)
+
+
+def feeder_summary_of_current(circuit_history: DataFrame, installed: DataFrame, planned: DataFrame,
+                              pipeline_version: str | None = None) -> DataFrame:
+    """``feeder_summary`` from the circuit history and the current DER rows.
+
+    The rollups read only tracked DER columns (utility, circuit id, nameplate), and a current
+    version carries the latest conformed values of its tracked columns, so the conformed DER
+    themselves may stand in for the current DER history rows.
+    """
     circuits = (circuit_history.where("is_current")
                 .withColumn("data_loaded_at", F.col("effective_from")))
-    installed = installed_history.where("is_current")
-    planned = planned_history.where("is_current")
     out = capacity_flag(attach_rollups(circuits, installed, planned))
     return out.withColumn("pipeline_version", F.lit(pipeline_version).cast("string")).select(*FEEDER_COLUMNS)
 

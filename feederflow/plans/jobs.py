@@ -324,9 +324,12 @@ def _serving(spark: SparkSession, data_dir: str):
 
 
 def feeder_rows(spark: SparkSession, data_dir: str, pipeline_version: str | None = None) -> DataFrame:
-    """The feeder serving rows."""
-    _, h = _serving(spark, data_dir)
-    return serving.feeder_summary(h["circuit"], h["installed_der"], h["planned_der"], pipeline_version)
+    """The feeder serving rows: circuit history plus rollups of the conformed DER, which carry
+    the same tracked values as the current DER versions (no DER backfill needed)."""
+    feeds = _feeds(spark, data_dir)
+    return serving.feeder_summary_of_current(
+        hist.replay_circuit_history(feeds), cf.union_installed(feeds, dedup=True),
+        cf.union_planned(feeds, dedup=True), pipeline_version)
 
 
 def der_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +344,9 @@ def der_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circuit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installed and planned DER rollups on every current circuit."""
-    _, h = _serving(spark, data_dir)
-    out = serving.attach_rollups(h["circuit"].where("is_current"), h["installed_der"].where("is_current"),
-                                 h["planned_der"].where("is_current"))
+    feeds = _feeds(spark, data_dir)
+    out = serving.attach_rollups(hist.replay_circuit_history(feeds).where("is_current"),
+                                 cf.union_installed(feeds, dedup=True), cf.union_planned(feeds, dedup=True))
     return out.select("source_utility", "circuit_id", "installed_der_count", "installed_capacity_mw",
                       "planned_der_count", "planned_capacity_mw", "total_der_count")
 
