@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +52,29 @@ def span_digest(spans: Column, kinds: tuple[str, ...]) -> dict[str, Column]:
 
     return {f"n_{k}": F.size(of(k)).cast("long") for k in kinds} | {
         "base_sha256": F.sha2(listed(of(*kinds)).cast("binary"), 256), "spans": listed(spans)}
+
+
+def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
+    """Both sides agree in all of these columns; missing values agree with each other."""
+    return reduce(and_, (left[n].eqNullSafe(right[n]) for n in names))
+
+
+def among(key: Column, rows: DataFrame, bits: int = 1 << 24) -> Column:
+    """Whether the hash ``key`` of a row may be in the column ``key`` of ``rows``: true for all that
+    are, and for few others.
+
+    The keys are known by one bit each of a map of fixed size, so that rows can be passed over where
+    they are read. A map that fills up passes over fewer of them.
+    """
+    place = F.pmod(F.col("key"), F.lit(bits))
+    words = rows.select(place.alias("p")).groupBy(F.floor(F.col("p") / 32).alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(p % 32 as int))")).alias("b")).toArrow()
+    table = np.zeros(bits // 32, np.uint32)
+    table[words.column("w").to_numpy()] = words.column("b").to_numpy().astype(np.uint32)
+
+    def known(keys: pa.Array) -> pa.Array:
+        p = keys.to_numpy(zero_copy_only=False) % bits
+        return pa.array((table[p // 32] >> (p % 32).astype(np.uint32) & np.uint32(1)).astype(bool))
+
+    known.__annotations__ = {"keys": pa.Array, "return": pa.Array}
+    return F.arrow_udf(known, "boolean")(key)

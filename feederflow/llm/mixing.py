@@ -5,12 +5,10 @@ Everything here is built from DataFrame functions, so the work stays inside Spar
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederflow.llm.common import WORD, stored, whole_text
+from feederflow.llm.common import WORD, same, stored, whole_text
 
 #: Ranks are cut into this many classes to find where a source's sample ends.
 RANK_CLASSES = 1024
@@ -40,11 +38,6 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], max_repeats:
         "source", "source_size", F.least("cap", F.coalesce(F.col("shared") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
-    """Both sides agree in all of these columns; missing values agree with each other."""
-    return reduce(lambda a, b: a & b, (left[n].eqNullSafe(right[n]) for n in names))
-
-
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: int = 3,
                 seed: int = 7) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, source, text): how often the mix takes it.
@@ -99,3 +92,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     return last.select(names).unionByName(rest.select(names)).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"),
         ((F.col("whole") + F.col("extra")) * F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as ``mix_sources`` says, or not at all."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    keys = [F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size")]
+    copies = mix_sources(docs, **options).groupBy(*keys).agg(F.max("copies").cast("int").alias("__copies")).where("__copies > 0")
+    met = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source")) & (size == F.col("__size"))
+    return docs.join(copies, met).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns)

@@ -40,16 +40,20 @@ def repeated_window_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(F.sort_array(windows), covered)).cast("long")
 
 
-def text_counts(text: Column) -> dict[str, Column]:
-    """The plain counts: words, their characters, symbols, repeated lines and repeated wording."""
+#: What ``text_counts`` counts, in its order.
+COUNTS = ("n_words", "n_repeat_words", "word_chars", "n_symbols", "n_dup_lines")
+
+
+def text_counts(text: Column) -> Column:
+    """The plain counts as one array: words, those in repeated wording, their characters, symbols, and
+    lines that repeat an earlier one."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
-    return {
-        "n_words": let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).alias("r"))),
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-    }
+    return F.concat(
+        let(words, lambda w: F.array(F.size(w).cast("long"), repeated_window_words(w))),
+        F.array(F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
+                (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+                let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")))
 
 
 def _shares(text: Column, lang: Column) -> tuple[Column, Column]:
@@ -89,11 +93,10 @@ def jensen_shannon(p: Column, q: Column, bins: int) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                     max_class_distance: float = 0.25, max_word_distance: float = 0.45,
-                     min_profile_words: int = 50) -> DataFrame:
-    """One row for each row of ``docs`` (doc_id, text, lang): its counts, its distances from its
-    language, and whether to keep it.
+def with_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
+                  max_class_distance: float = 0.25, max_word_distance: float = 0.32,
+                  min_profile_words: int = 100) -> DataFrame:
+    """``docs`` with a column ``__quality``: counts, distances from the language, and the verdict.
 
     The reference of a language is the mean distribution over all its documents, worked out in a
     first pass; there are at most as many references as ``COMMON_WORDS`` has languages, and one
@@ -104,26 +107,36 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeat_percent: i
 
     A missing text counts as empty and fails; a missing or other language has a reference of
     character classes only. Repeated rows are each judged. An empty table gives an empty result.
-    Other columns are ignored.
     """
-    lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(F.lit(OTHER))
-    rows = docs.select("doc_id", whole_text().alias("text"), lang.alias("profile"))
-    classes, common = _shares(F.col("text"), F.col("profile"))
-    shared = rows.select("profile", classes.alias("c"), common.alias("w")).where(F.col("c")[0] + F.col("c")[1] > 0)
+    text = whole_text()
+    profile = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(F.lit(OTHER))
+    classes, common = _shares(text, profile)
     n_words = len(next(iter(COMMON_WORDS.values()))) + 1
-    reference = shared.groupBy("profile").agg(
-        F.array(*(F.avg(F.col("c")[i]) for i in range(5))).alias("ref_c"),
-        F.array(*(F.avg(F.col("w")[i]) for i in range(n_words))).alias("ref_w"))
-    counts = text_counts(F.col("text"))
-    measured = rows.select("doc_id", "profile", classes.alias("c"), common.alias("w"),
-                           *(c.alias(k) for k, c in counts.items()))
-    judged = measured.join(F.broadcast(reference), "profile", "left").select(
-        "doc_id", F.col("n_words")["n"].alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-        F.col("n_words")["r"].alias("n_repeat_words"),
-        jensen_shannon(F.col("c"), F.col("ref_c"), 5).alias("class_distance"),
-        F.when(F.col("profile") != OTHER, jensen_shannon(F.col("w"), F.col("ref_w"), n_words)).alias("word_distance"))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    strays = (F.col("n_words") >= min_profile_words) & (
-        (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance)
-        | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~strays)
+    reference = docs.where(F.length(text) > 0).select(profile.alias("p"), classes.alias("c"), common.alias("w")).groupBy("p").agg(
+        F.array(*(F.avg(F.col("c")[i]) for i in range(5))).alias("c"),
+        F.array(*(F.avg(F.col("w")[i]) for i in range(n_words))).alias("w")).select(
+            F.col("p").alias("__of"), F.col("c").alias("__ref_c"), F.col("w").alias("__ref_w"))
+    # Arrays, not structs: the optimizer takes structs apart and would work each field out anew.
+    measured = docs.withColumns({"__profile": profile, "__c": classes, "__w": common, "__counts": text_counts(text)})
+    class_distance = F.coalesce(jensen_shannon(F.col("__c"), F.col("__ref_c"), 5), F.lit(0.0))
+    word_distance = F.when(F.col("__profile") == OTHER, 0.0).otherwise(
+        F.coalesce(jensen_shannon(F.col("__w"), F.col("__ref_w"), n_words), F.lit(0.0)))
+    judged = measured.join(F.broadcast(reference), F.col("__profile") == F.col("__of"), "left").withColumn(
+        "__distances", F.array(class_distance, word_distance))
+    counts = {k: F.col("__counts")[i] for i, k in enumerate(COUNTS)}
+    far = (F.col("__distances")[0] > max_class_distance) | (F.col("__distances")[1] > max_word_distance)
+    failed = (counts["n_words"] < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"])
+    return judged.select(*docs.columns, F.struct(
+        *(c.alias(k) for k, c in counts.items()), F.col("__distances")[0].alias("class_distance"),
+        F.col("__distances")[1].alias("word_distance"), failed.alias("base_failed"),
+        (~failed & ~((counts["n_words"] >= min_profile_words) & far)).alias("kept")).alias("__quality"))
+
+
+def quality_verdicts(docs: DataFrame, **limits) -> DataFrame:
+    """``doc_id`` and the verdict on each row of ``docs`` (doc_id, text, lang); see ``with_verdicts``."""
+    return with_verdicts(docs.select("doc_id", "text", "lang"), **limits).select("doc_id", "__quality.*")
+
+
+def keep_good(docs: DataFrame, **limits) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    return with_verdicts(docs, **limits).where(F.col("__quality")["kept"]).drop("__quality")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederflow.llm import bpe, classifier, fingerprint, mixing, pii, quality, secrets, token_counts
+from feederflow.llm import bpe, classifier, fingerprint, mixing, passages, pii, quality, secrets, similar, token_counts
 from feederflow.llm.common import read_documents, span_digest
 
 
@@ -27,6 +27,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
                         live.alias("n_live"), (F.size("secrets") - live).alias("n_copied"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    found = passages.remove_repeats(read_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, of the document half rewritten, and how alike they are."""
     return fingerprint.edit_report(read_documents(spark, folder))
@@ -51,6 +57,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar.similar_documents(read_documents(spark, folder))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its tokens and of the text they decode to."""
     path = vocabulary_file()

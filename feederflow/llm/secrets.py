@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feederflow.llm.common import stored, whole_text
+from feederflow.llm.common import among, stored, whole_text
 
 #: The kinds of secrets with a fixed form, and the least length of their value.
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -113,8 +113,11 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFram
     """
     live = find_secrets(docs, **options).select(
         F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"),
-        F.filter("secrets", lambda s: s["live"]).alias("__spans")).where(F.size("__spans") > 0).distinct()
-    joined = docs.join(live, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(whole_text()) == F.col("__key")), "left")
+        F.filter("secrets", lambda s: s["live"]).alias("__spans")).where(F.size("__spans") > 0)
+    live = stored(live.dropDuplicates(["__id", "__key"]), "live-secrets")
+    key = F.xxhash64(whole_text())
+    hit = among(key, live.select(F.col("__key").alias("key")))
+    joined = docs.where(hit).join(live, F.col("doc_id").eqNullSafe(F.col("__id")) & (key == F.col("__key")), "left")
     text = F.col("text")
 
     def step(a: Column, s: Column) -> Column:
@@ -128,4 +131,4 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFram
     changed = F.when(F.col("__spans").isNotNull(), masked).otherwise(text)
     names = {"text": changed} | ({"n_chars": F.when(F.col("__spans").isNotNull(), F.length(changed).cast("long")).otherwise(
         F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*(names.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return docs.where(~hit).unionByName(joined.select(*(names.get(c, F.col(c)).alias(c) for c in docs.columns)))

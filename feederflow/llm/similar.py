@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feederflow.llm.common import stored
+from feederflow.llm.common import among, stored
 from feederflow.llm.components import connected_components
 from feederflow.llm.shingles import mixed, shingle_sets
 
@@ -205,28 +205,6 @@ def _candidates(index: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= SHARED).select("a", "b")
 
 
-def _only(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
-    """The rows of ``docs`` whose id may be among ``ids``: all that are, and few others.
-
-    The ids are known by one bit each of a map of fixed size, so texts can be passed over where they
-    are read. A corpus that fills the map passes over fewer of them.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
-    words = ids.select(place.alias("p")).groupBy(F.floor(F.col("p") / 32).alias("w")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 32 as int))")).alias("b")).toArrow()
-    table = np.zeros(bits // 32, np.uint32)
-    table[words.column("w").to_numpy()] = words.column("b").to_numpy().astype(np.uint32)
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            p = batch.column("place").to_numpy()
-            hit = table[p // 32] >> (p % 32).astype(np.uint32) & np.uint32(1)
-            yield batch.filter(pa.array(hit.astype(bool))).drop_columns(["place"])
-
-    rows = docs.select("doc_id", "text", place.alias("place"))
-    return rows.mapInArrow(known, T.StructType(rows.schema.fields[:2]))
-
-
 def _links(grouped: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the sets of each group, enough to connect all that are linked."""
     def compare(group: pa.Table) -> pa.Table:
@@ -269,7 +247,7 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("i")))
     dealt = wanted.withColumn("mate", F.explode(mates)).select(
         F.col("component").alias("group"), F.least("i", "mate").alias("i"), F.greatest("i", "mate").alias("j"), "set_key", "doc_id")
-    texts = _only(docs, wanted)
+    texts = docs.where(among(F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id").alias("key"))))
     links = _links(dealt.join(texts, "doc_id").drop("doc_id").dropDuplicates(["group", "i", "j", "set_key"]), percent)
 
     groups = connected_components(links)
@@ -278,3 +256,18 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     firsts = first.withColumnRenamed("doc_id", "first_id")
     return (sets.join(firsts, "set_key", "left").join(joined, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one that the group is named after.
+
+    Of rows repeated in id and text one stays. Rows without an id, or without words, all stay.
+    """
+    found = stored(similar_documents(docs, percent), "similar")
+    times = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("gone"), F.count("*").alias("n"))
+    touched = times.where(F.col("gone") | (F.col("n") > 1))
+    hit = F.coalesce(among(F.xxhash64("doc_id"), touched.select(F.xxhash64("doc_id").alias("key"))), F.lit(False))
+    some = docs.where(hit).join(touched.where("gone").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.where(~hit).unionByName(some.withColumn("__once", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+                                        .dropDuplicates(["doc_id", "text", "__once"]).drop("__once"))
