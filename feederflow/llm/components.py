@@ -11,19 +11,22 @@ from feederflow.llm.common import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of ``edges`` (a, b): the smallest node it reaches.
 
-    Every round gives a node the smallest label among its neighbours and then that label's own
-    label, so that labels travel twice as far each time. Rounds end when no label changes. Each is
-    written to the shared folder, so a lost executor costs no more than the round at hand.
+    Every round points each node to the smallest of its neighbours and itself, follows the pointers
+    two steps, and merges the nodes that then share a label. The edges between merged nodes go, so
+    each round works on a smaller graph; rounds end when no edge is left. Each is written to the
+    shared folder, so a lost executor costs no more than the round at hand.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "labels")
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        better = labels.join(near, labels["node"] == near["a"]).select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        far = labels.select(F.col("node").alias("of"), F.col("component").alias("far"))
-        new = stored(better.join(far, better["component"] == far["of"]).select(
-            "node", "old", F.least("component", "far").alias("component")), "labels")
-        labels = new.select("node", "component")
-        if new.where("old <> component").isEmpty():
-            return labels
+    left = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    labels = None
+    while labels is None or not left.isEmpty():
+        near = left.select("a", "b").union(left.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("to"))
+        near = stored(near, "pointers")
+        further = near.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        steps = stored(near.join(further, "to").select("node", F.col("next").alias("to")).join(further, "to").select(
+            "node", F.col("next").alias("to")), "steps")
+        labels = steps.select("node", F.col("to").alias("component")) if labels is None else stored(labels.join(
+            steps.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("to", "component").alias("component")), "labels")
+        a, b = (steps.select(F.col("node").alias(n), F.col("to").alias(f"new_{n}")) for n in "ab")
+        merged = left.join(a, "a").join(b, "b").where("new_a <> new_b")
+        left = stored(merged.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "edges")
+    return labels

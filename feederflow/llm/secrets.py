@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,17 +118,22 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]", **options) -> DataFram
     key = F.xxhash64(whole_text())
     hit = among(key, live.select(F.col("__key").alias("key")))
     joined = docs.where(hit).join(live, F.col("doc_id").eqNullSafe(F.col("__id")) & (key == F.col("__key")), "left")
-    text = F.col("text")
-
-    def step(a: Column, s: Column) -> Column:
-        # Overlapping secrets share one mark.
-        gap = F.substring(text, a["at"] + 1, s["start"] - a["at"])
-        return F.when(s["end"] <= a["at"], a).when(s["start"] < a["at"], F.struct(s["end"].alias("at"), a["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(a["out"], gap, F.lit(mark)).alias("out")))
-
-    masked = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    changed = F.when(F.col("__spans").isNotNull(), masked).otherwise(text)
-    names = {"text": changed} | ({"n_chars": F.when(F.col("__spans").isNotNull(), F.length(changed).cast("long")).otherwise(
-        F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return docs.where(~hit).unionByName(joined.select(*(names.get(c, F.col(c)).alias(c) for c in docs.columns)))
+    names = docs.columns
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, spans in enumerate(batch.column("__spans").to_pylist()):
+                parts, at = [], 0
+                for s in spans or []:
+                    if s["start"] >= at:  # overlapping secrets share one mark
+                        parts += [texts[i][at:s["start"]], mark]
+                    at = max(at, s["end"])
+                texts[i] = "".join([*parts, texts[i][at:]]) if parts else texts[i]
+            new = {"text": pa.array(texts, pa.string())}
+            if "n_chars" in names:
+                old = batch.column("n_chars")
+                new["n_chars"] = pa.array([len(t) if s else n for t, s, n in zip(texts, batch.column("__spans").to_pylist(), old.to_pylist())], old.type)
+            yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in names], names=names)
+
+    return docs.where(~hit).unionByName(joined.select(*names, "__spans").mapInArrow(mask, docs.schema))
