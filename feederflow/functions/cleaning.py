@@ -14,13 +14,13 @@ from feederflow.model import TECHNOLOGY_COLUMNS
 
 _WS = r"[ \t\n\r\f\x0B]*"
 # Optional outer white space, optional minus, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = rf"^{_WS}(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?){_WS}$"
+NUMBER_PATTERN = rf"^{_WS}(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?){_WS}\z"
 
 # The three date shapes the feeds use, each with the pattern its text is read with.
 DATE_SHAPES = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 )
 
 
@@ -84,10 +84,9 @@ def business_key(utility: str | Column, natural_id: str | Column) -> Column:
 
 def technology_mix(columns: Iterable[tuple[str, str]] = TECHNOLOGY_COLUMNS) -> Column:
     """Map of canonical technology to MW over the per-technology columns, positive values only."""
-    pairs: list[Column] = []
-    for source, canonical in columns:
-        pairs += [F.lit(canonical), normalize_number(source)]
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v > F.lit(0.0))
+    rated = F.array(*(F.struct(F.lit(name).alias("technology"), normalize_number(column).alias("mw"))
+                      for column, name in columns))
+    return F.map_from_entries(F.filter(rated, lambda r: r["mw"] > 0))
 
 
 def null_as_zero_sum(*cols: str | Column) -> Column:
@@ -101,10 +100,12 @@ def null_as_zero_sum(*cols: str | Column) -> Column:
 def rounded_sum(c: str | Column, places: int) -> Column:
     """Aggregate: exact decimal sum rounded half-up, as double; NULL when every value is NULL.
 
-    Summing as decimal makes the result independent of row order.
+    Summing as decimal makes the result independent of row order. If a value or the total is too
+    large for that, the sum is that of the doubles.
     """
-    as_decimal = _col(c).try_cast("decimal(38,12)")
-    return F.round(F.try_sum(as_decimal), places).cast("double")
+    exact = _col(c).try_cast("decimal(38,12)")
+    total = F.when(F.count(exact) == F.count(_col(c)), F.round(F.try_sum(exact), places).cast("double"))
+    return F.coalesce(total, F.round(F.sum(_col(c).cast("double")), places))
 
 
 def rounded_ratio_pct(part: str | Column, whole: str | Column, places: int) -> Column:

@@ -11,6 +11,24 @@ from dataclasses import dataclass
 LANDING_COLUMNS = ("_rescued_data", "_source_file", "_ingested_at", "_batch_id")
 
 
+# The common columns of each entity that feeds may deliver, and their types.
+COMMON_COLUMNS: dict[str, dict[str, str]] = {
+    "circuit": {
+        "circuit_id": "string", "voltage_kv": "double", "max_hosting_capacity_mw": "double",
+        "min_hosting_capacity_mw": "double", "hca_refresh_date": "date", "map_color": "string",
+        "dg_connected_since_refresh": "double", "shape_length": "double", "notes": "string"},
+    "installed_der": {
+        "der_id": "string", "circuit_id": "string", "der_type_source": "string",
+        "nameplate_rating_mw": "double", "technology_mix": "map<string,double>",
+        "service_address": "string", "interconnection_cost": "double"},
+    "planned_der": {
+        "der_id": "string", "circuit_id": "string", "der_type_source": "string",
+        "nameplate_rating_mw": "double", "inverter_nameplate_mw": "double",
+        "planned_in_service_date": "date", "completion_date": "date", "project_status": "string",
+        "status_rationale": "string", "queue_position": "string", "total_mw_for_substation": "double"},
+}
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """One raw CSV feed as landed: its utility, entity, natural key and typed columns."""
@@ -20,8 +38,22 @@ class FeedSpec:
     entity: str
     keys: tuple[str, ...]
     columns: tuple[str, ...]
-    numeric: tuple[str, ...] = ()
-    dates: tuple[str, ...] = ()
+    #: Common column of the entity: the feed column or columns that it is read from.
+    mapping: dict[str, str | tuple]
+
+    def read_as(self, kind: str) -> tuple[str, ...]:
+        """The feed columns whose text is read as this type."""
+        found = [c for name, c in self.mapping.items() if COMMON_COLUMNS[self.entity][name] == kind]
+        return tuple(x for c in found for x in ((c,) if isinstance(c, str) else c))
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        technologies = [column for column, _ in self.mapping.get("technology_mix", ())]
+        return self.read_as("double") + tuple(technologies)
+
+    @property
+    def dates(self) -> tuple[str, ...]:
+        return self.read_as("date")
 
     @property
     def id_column(self) -> str:
@@ -58,17 +90,32 @@ FEEDS: dict[str, FeedSpec] = {
         columns=("Circuits_Phase3_CIRCUIT", "NYHCPV_csv_NSECTION", "NYHCPV_csv_FVOLTAGE",
                  "NYHCPV_csv_FMAXHC", "NYHCPV_csv_FMINHC", "NYHCPV_csv_FHCADATE",
                  "NYHCPV_csv_NMAPCOLOR", "NYHCPV_csv_FNOTES", "Shape_Length"),
-        numeric=("NYHCPV_csv_FVOLTAGE", "NYHCPV_csv_FMAXHC", "NYHCPV_csv_FMINHC", "Shape_Length"),
-        dates=("NYHCPV_csv_FHCADATE",),
+        mapping={
+            "circuit_id": "Circuits_Phase3_CIRCUIT",
+            "voltage_kv": "NYHCPV_csv_FVOLTAGE",
+            "max_hosting_capacity_mw": "NYHCPV_csv_FMAXHC",
+            "min_hosting_capacity_mw": "NYHCPV_csv_FMINHC",
+            "hca_refresh_date": "NYHCPV_csv_FHCADATE",
+            "map_color": "NYHCPV_csv_NMAPCOLOR",
+            "shape_length": "Shape_Length",
+            "notes": "NYHCPV_csv_FNOTES",
+        },
     ),
     "u2_circuits": FeedSpec(
         "u2_circuits", "U2", "circuit",
         keys=("Master_CDF",),
         columns=("Master_CDF", "feeder_voltage", "feeder_max_hc", "feeder_min_hc",
                  "feeder_dg_connected_since_refresh", "hca_refresh_date", "color", "shape_length"),
-        numeric=("feeder_voltage", "feeder_max_hc", "feeder_min_hc",
-                 "feeder_dg_connected_since_refresh", "shape_length"),
-        dates=("hca_refresh_date",),
+        mapping={
+            "circuit_id": "Master_CDF",
+            "voltage_kv": "feeder_voltage",
+            "max_hosting_capacity_mw": "feeder_max_hc",
+            "min_hosting_capacity_mw": "feeder_min_hc",
+            "hca_refresh_date": "hca_refresh_date",
+            "map_color": "color",
+            "dg_connected_since_refresh": "feeder_dg_connected_since_refresh",
+            "shape_length": "shape_length",
+        },
     ),
     "u1_installed_der": FeedSpec(
         "u1_installed_der", "U1", "installed_der",
@@ -76,23 +123,43 @@ FEEDS: dict[str, FeedSpec] = {
         columns=("ProjectID", "ProjectCircuitID", "ProjectType", "NamePlateRating",
                  "TotalChargesCESIR", "TotalChargesConstruction")
         + tuple(c for c, _ in TECHNOLOGY_COLUMNS) + ("Hybrid",),
-        numeric=("NamePlateRating", "TotalChargesCESIR", "TotalChargesConstruction")
-        + tuple(c for c, _ in TECHNOLOGY_COLUMNS),
+        mapping={
+            "der_id": "ProjectID",
+            "circuit_id": "ProjectCircuitID",
+            "der_type_source": "ProjectType",
+            "nameplate_rating_mw": "NamePlateRating",
+            "technology_mix": TECHNOLOGY_COLUMNS,
+            "interconnection_cost": ("TotalChargesCESIR", "TotalChargesConstruction"),
+        },
     ),
     "u2_installed_der": FeedSpec(
         "u2_installed_der", "U2", "installed_der",
         keys=("DER_ID",),
         columns=("DER_ID", "DER_INTERCONNECTION_LOCATION", "DER_TYPE", "DER_NAMEPLATE_RATING",
                  "INTERCONNECTION_COST", "SERVICE_STREET_ADDRESS"),
-        numeric=("DER_NAMEPLATE_RATING", "INTERCONNECTION_COST"),
+        mapping={
+            "der_id": "DER_ID",
+            "circuit_id": "DER_INTERCONNECTION_LOCATION",
+            "der_type_source": "DER_TYPE",
+            "nameplate_rating_mw": "DER_NAMEPLATE_RATING",
+            "service_address": "SERVICE_STREET_ADDRESS",
+            "interconnection_cost": "INTERCONNECTION_COST",
+        },
     ),
     "u1_planned_der": FeedSpec(
         "u1_planned_der", "U1", "planned_der",
         keys=("ProjectID",),
         columns=("ProjectID", "ProjectCircuitID", "ProjectType", "NamePlateRating",
                  "InServiceDate", "CompletionDate", "ProjectStatus"),
-        numeric=("NamePlateRating",),
-        dates=("InServiceDate", "CompletionDate"),
+        mapping={
+            "der_id": "ProjectID",
+            "circuit_id": "ProjectCircuitID",
+            "der_type_source": "ProjectType",
+            "nameplate_rating_mw": "NamePlateRating",
+            "planned_in_service_date": "InServiceDate",
+            "completion_date": "CompletionDate",
+            "project_status": "ProjectStatus",
+        },
     ),
     "u2_planned_der": FeedSpec(
         "u2_planned_der", "U2", "planned_der",
@@ -101,30 +168,24 @@ FEEDS: dict[str, FeedSpec] = {
                  "DER_NAMEPLATE_RATING", "INVERTER_NAMEPLATE_RATING", "TOTAL_MW_FOR_SUBSTATION",
                  "PLANNED_INSTALLATION_DATE", "DER_STATUS", "DER_STATUS_RATIONALE",
                  "INTERCONNECTION_QUEUE_POSITION"),
-        numeric=("DER_NAMEPLATE_RATING", "INVERTER_NAMEPLATE_RATING", "TOTAL_MW_FOR_SUBSTATION"),
-        dates=("PLANNED_INSTALLATION_DATE",),
+        mapping={
+            "der_id": "INTERCONNECTION_QUEUE_REQUEST_ID",
+            "circuit_id": "DER_INTERCONNECTION_LOCATION",
+            "der_type_source": "DER_TYPE",
+            "nameplate_rating_mw": "DER_NAMEPLATE_RATING",
+            "inverter_nameplate_mw": "INVERTER_NAMEPLATE_RATING",
+            "planned_in_service_date": "PLANNED_INSTALLATION_DATE",
+            "project_status": "DER_STATUS",
+            "status_rationale": "DER_STATUS_RATIONALE",
+            "queue_position": "INTERCONNECTION_QUEUE_POSITION",
+            "total_mw_for_substation": "TOTAL_MW_FOR_SUBSTATION",
+        },
     ),
 }
 
 FEED_NAMES = tuple(FEEDS)
 DER_FEEDS = ("u1_installed_der", "u2_installed_der", "u1_planned_der", "u2_planned_der")
 
-# DER type crosswalk seed: (utility, raw type as delivered, canonical type).
-CROSSWALK_SEED = (
-    ("U1", "RESPHOTO", "SOLAR"), ("U1", "NRESPHOTO", "SOLAR"), ("U1", "SolarPV", "SOLAR"),
-    ("U1", "PVESS", "HYBRID"), ("U1", "Hybrid", "HYBRID"),
-    ("U1", "RESWIND", "WIND"), ("U1", "COMWIND", "WIND"), ("U1", "FARMWIND", "WIND"), ("U1", "Wind", "WIND"),
-    ("U1", "EnergyStorageSystem", "STORAGE"),
-    ("U1", "CHP", "CHP"), ("U1", "CombinedHeatandPower", "CHP"),
-    ("U1", "FUELCELL", "FUEL_CELL"), ("U1", "FuelCell", "FUEL_CELL"),
-    ("U1", "langas", "BIOGAS"), ("U1", "FarmWaste", "FARM_WASTE"),
-    ("U1", "Hydro", "HYDRO"), ("U1", "GasTurbine", "NATURAL_GAS"), ("U1", "MicroTurbine", "MICRO_TURBINE"),
-    ("U1", "SynchronousGenerator", "SYNCHRONOUS_GEN"), ("U1", "InductionGenerator", "INDUCTION_GEN"),
-    ("U1", "InternalCombustionEngine", "ICE"), ("U1", "SteamTurbine", "STEAM"), ("U1", "Other", "OTHER"),
-    ("U2", "Solar", "SOLAR"), ("U2", "Wind", "WIND"), ("U2", "Hydro", "HYDRO"),
-    ("U2", "Battery Add-On", "STORAGE"), ("U2", "Natural Gas", "NATURAL_GAS"),
-    ("U2", "Steam", "STEAM"), ("U2", "Bio Gas", "BIOGAS"),
-)
 DEFAULT_DER_TYPE = "OTHER"
 
 # Conformed entity columns, in table order.

@@ -103,14 +103,14 @@ def circuits_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     seg = _monthly_winners(feeds, "u1_circuits", calendar)
     seg_key = Window.partitionBy("Circuits_Phase3_CIRCUIT", "NYHCPV_csv_NSECTION").orderBy(LOAD_NO)
     # Cells are parsed once per segment and month, before the rows are carried over loads.
-    typed = cf.typed_segments(seg.withColumns({
-        "_load_next": F.lead(LOAD_NO).over(seg_key), "_load_count": F.col("n_loads")}))
+    typed = cf.conform_columns(seg.withColumns({
+        "_load_next": F.lead(LOAD_NO).over(seg_key), "_load_count": F.col("n_loads")}), "u1_circuits")
     carried = (typed.withColumn(LOAD_NO, F.explode(F.sequence(
         F.col(LOAD_NO), F.coalesce(F.col("_load_next") - 1, F.col("_load_count")))))
                .drop("_load_next", "_load_count", LOAD_MONTH))
     u1 = cf.segment_rollup(carried, extra_group=[LOAD_NO])
-    u2 = cf.map_u2_circuits(_monthly_winners(feeds, "u2_circuits", calendar).select(
-        *feeds.u2_circuits.columns, LOAD_NO))
+    u2 = cf.whole_feeders(_monthly_winners(feeds, "u2_circuits", calendar).select(
+        *feeds.u2_circuits.columns, LOAD_NO), "u2_circuits")
     both = cf.with_circuit_key(u1.unionByName(u2), extra=[LOAD_NO])
     return both.join(F.broadcast(calendar.select(LOAD_NO, "load_time")), LOAD_NO)
 
@@ -142,22 +142,22 @@ def _der_by_load(feeds: Feeds, calendar: DataFrame, u1_feed: str, u2_feed: str,
 
 def installed_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     return _der_by_load(feeds, calendar, "u1_installed_der", "u2_installed_der",
-                        _keep_load(cf.map_u1_installed), _keep_load(cf.map_u2_installed),
+                        _keep_load("u1_installed_der"), _keep_load("u2_installed_der"),
                         ENTITIES["installed_der"])
 
 
 def planned_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     return _der_by_load(feeds, calendar, "u1_planned_der", "u2_planned_der",
-                        _keep_load(cf.map_u1_planned), _keep_load(cf.map_u2_planned),
+                        _keep_load("u1_planned_der"), _keep_load("u2_planned_der"),
                         ENTITIES["planned_der"])
 
 
-def _keep_load(mapper):
+def _keep_load(feed: str):
     def mapped(df: DataFrame) -> DataFrame:
         carried = df.select(*[c for c in df.columns if c not in (LOAD_MONTH, LOAD_NO, "load_time", "n_loads")],
                             F.col(LOAD_MONTH).alias("_load_m"), F.col(LOAD_NO).alias("_load_n"),
                             F.col("load_time").alias("_load_t"))
-        out = mapper(carried)
+        out = cf.conform_columns(carried, feed)
         return out.withColumnsRenamed({"_load_m": LOAD_MONTH, "_load_n": LOAD_NO, "_load_t": "load_time"})
     return mapped
 
@@ -254,18 +254,6 @@ def state_as_of(history: DataFrame, instant) -> DataFrame:
     return history.where(valid).drop("effective_from", "effective_to", "is_current", "row_hash")
 
 
-def consecutive_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each version next to its predecessor: key, changed_at and old_/new_ pairs of columns."""
-    w = Window.partitionBy(key).orderBy("effective_from")
-    out = history.select(key, "effective_from", *columns)
-    for c in columns:
-        out = out.withColumn(f"old_{c}", F.lag(c).over(w))
-    out = out.withColumn("_has_prev", F.lag("effective_from").over(w).isNotNull())
-    return out.where("_has_prev").select(
-        key, F.col("effective_from").alias("changed_at"),
-        *[F.col(f"old_{c}") for c in columns], *[F.col(c).alias(f"new_{c}") for c in columns])
-
-
 def empty_history(spark, spec: EntitySpec, like: DataFrame) -> DataFrame:
     """An empty history with the entity's columns, typed like a conformed frame."""
     base = like.limit(0).withColumn("effective_from", F.lit(None).cast("timestamp"))

@@ -85,13 +85,13 @@ def business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def technology_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept U1 installed DER, the map of its positive per-technology MW."""
     kept = cf.dedup_feed(_feeds(spark, data_dir).u1_installed_der, "u1_installed_der")
-    return cf.map_u1_installed(kept).select("der_id", "technology_mix")
+    return cf.conform_columns(kept, "u1_installed_der").select("der_id", "technology_mix")
 
 
 def interconnection_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept U1 installed DER, its two charges added with missing ones as zero."""
     kept = cf.dedup_feed(_feeds(spark, data_dir).u1_installed_der, "u1_installed_der")
-    return cf.map_u1_installed(kept).select("der_id", "interconnection_cost")
+    return cf.conform_columns(kept, "u1_installed_der").select("der_id", "interconnection_cost")
 
 
 def latest_rows_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def latest_rows_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def u2_installed_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every U2 installed DER line in the common installed columns."""
-    return cf.map_u2_installed(_feeds(spark, data_dir).u2_installed_der)
+    return cf.conform_columns(_feeds(spark, data_dir).u2_installed_der, "u2_installed_der")
 
 
 def installed_lines_of_both_utilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every installed DER line of both utilities stacked by column name."""
-    return cf.union_installed(_feeds(spark, data_dir), dedup=False)
+    return cf.union_der(_feeds(spark, data_dir), "installed_der", dedup=False)
 
 
 def crosswalk_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,8 +328,16 @@ def feeder_rows(spark: SparkSession, data_dir: str, pipeline_version: str | None
     the same tracked values as the current DER versions (no DER backfill needed)."""
     feeds = _feeds(spark, data_dir)
     return serving.feeder_summary_of_current(
-        hist.replay_circuit_history(feeds), cf.union_installed(feeds, dedup=True),
-        cf.union_planned(feeds, dedup=True), pipeline_version)
+        hist.replay_circuit_history(feeds), cf.union_der(feeds, "installed_der", dedup=True),
+        cf.union_der(feeds, "planned_der", dedup=True), pipeline_version)
+
+
+def current_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every circuit as it now stands with its DER rollups, for questions that ask nothing of the
+    past: the conformed circuits hold the same values as the current versions of their history."""
+    feeds = _feeds(spark, data_dir)
+    return serving.capacity_flag(serving.attach_rollups(
+        cf.conform_circuit(feeds), cf.union_der(feeds, "installed_der", dedup=True), cf.union_der(feeds, "planned_der", dedup=True)))
 
 
 def der_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,16 +352,13 @@ def der_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circuit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installed and planned DER rollups on every current circuit."""
-    feeds = _feeds(spark, data_dir)
-    out = serving.attach_rollups(hist.replay_circuit_history(feeds).where("is_current"),
-                                 cf.union_installed(feeds, dedup=True), cf.union_planned(feeds, dedup=True))
-    return out.select("source_utility", "circuit_id", "installed_der_count", "installed_capacity_mw",
+    return current_feeders(spark, data_dir).select("source_utility", "circuit_id", "installed_der_count", "installed_capacity_mw",
                       "planned_der_count", "planned_capacity_mw", "total_der_count")
 
 
 def feeders_over_threshold(spark: SparkSession, data_dir: str, threshold_mw: float = DEFAULT_THRESHOLD_MW) -> DataFrame:
     """Serving query: feeders with max hosting capacity strictly above the threshold."""
-    return serving.feeders_over_threshold(feeder_rows(spark, data_dir), threshold_mw)
+    return serving.feeders_over_threshold(current_feeders(spark, data_dir), threshold_mw)
 
 
 def der_for_feeder(spark: SparkSession, data_dir: str, circuit_id: str | None = None) -> DataFrame:
@@ -369,7 +374,7 @@ def der_for_feeder(spark: SparkSession, data_dir: str, circuit_id: str | None =
 
 
 def top_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = DEFAULT_THRESHOLD_MW, k: int = 5) -> DataFrame:
-    return serving.top_feeders_by_capacity(feeder_rows(spark, data_dir), threshold_mw, k)
+    return serving.top_feeders_by_capacity(current_feeders(spark, data_dir), threshold_mw, k)
 
 
 def busiest_feeder(spark: SparkSession, data_dir: str) -> DataFrame:

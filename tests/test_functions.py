@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feederflow.functions import (
+    rounded_sum,
     business_key,
     clean_header_name,
     normalize_date,
@@ -73,3 +74,15 @@ def test_technology_mix_keeps_positive_values(spark):
 def test_null_as_zero_sum(spark):
     df = spark.createDataFrame([(None, None), ("1.5", "N/A"), (" 2 ", "3")], "a string, b string")
     assert [r[0] for r in df.select(null_as_zero_sum("a", "b")).collect()] == [0.0, 1.5, 5.0]
+
+
+def test_rounded_sum_keeps_values_beyond_decimals(spark):
+    df = spark.createDataFrame([(1e27,), (5.0,), (None,)], "v double")
+    assert df.agg(rounded_sum("v", 3)).first()[0] == 1e27 + 5
+    assert df.where("v < 10").agg(rounded_sum("v", 3)).first()[0] == 5.0
+    assert df.where("v is null").agg(rounded_sum("v", 3)).first()[0] is None
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("8\x85",), ("8 ",), ("8\n",)], "t string")
+    assert [r[0] for r in df.select(normalize_number("t")).collect()] == [None, None, 8.0]
