@@ -15,8 +15,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies stays."""
-    return similar.keep_one_of_each(docs)
+    """One document of each group of near copies stays: those that share 80 % of their runs of five words."""
+    return similar.keep_one_of_each(docs, percent=80, width=5)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SHINGLE = 4
 SPACE_BYTES = [9, 10, 11, 12, 13, 32]
 #: Bytes of text that are worked on together.
 STEP = 1 << 20
@@ -15,7 +14,6 @@ _random = np.random.default_rng(20240229)
 #: A random number for each byte; capitals A to Z have that of their small letter.
 VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 VALUES[65:91] = VALUES[97:123]
-MIX = _random.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = int(_random.integers(2**61, 2**62)) * 4 + 3
 SPACES = np.zeros(256, bool)
 SPACES[SPACE_BYTES] = True
@@ -69,21 +67,22 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text. A text of fewer words has one shingle of all
-    of them, and none if it has no words."""
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``width`` words. A text of fewer words has
+    one shingle of all of them, and none if it has no words."""
+    factors = mixed(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     data, offsets = text_bytes(texts)
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP, "right")) - 1)
         words, first = word_hashes(data[offsets[at]:offsets[to]], offsets[at:to + 1])
-        padded = np.concatenate([words, np.zeros(SHINGLE, np.uint64)])
-        whole = sum((padded[i:i + len(words)] * MIX[i] for i in range(SHINGLE)), np.zeros(len(words), np.uint64))
+        padded = np.concatenate([words, np.zeros(width, np.uint64)])
+        whole = sum((padded[i:i + len(words)] * factors[i] for i in range(width)), np.zeros(len(words), np.uint64))
         whole = mixed(whole)
         for a, b in zip(first[:-1], first[1:]):
-            if b - a >= SHINGLE:
-                yield np.unique(whole[a:b - SHINGLE + 1])
+            if b - a >= width:
+                yield np.unique(whole[a:b - width + 1])
             else:
-                short = sum(int(w) * int(m) for w, m in zip(words[a:b], MIX)) + int(b - a)
+                short = sum(int(w) * int(m) for w, m in zip(words[a:b], factors)) + int(b - a)
                 yield mixed(np.array([short % 2**64][:int(b - a)], np.uint64))
         at = to

@@ -42,12 +42,12 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Size and key of each set, and after them how often this part of the table fills each slot."""
     slots, counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
     names = ["doc_id", "set_key", "n_shingles", "part", "slots", "counts"]
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text")))
+        sets = list(shingle_sets(batch.column("text"), width))
         keys = [int((mixed(s + np.uint64(len(s))).sum(dtype=np.uint64)).astype(np.int64)) if len(s) else None for s in sets]
         n = len(sets)
         yield pa.RecordBatch.from_arrays([
@@ -158,7 +158,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = new
 
 
-def _index(docs: DataFrame, bits: bytes, percent: int) -> DataFrame:
+def _index(docs: DataFrame, bits: bytes, percent: int, width: int) -> DataFrame:
     """The index keys of all sets of two shingles or more, once for each task that meets a set."""
     frequent = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
 
@@ -166,7 +166,7 @@ def _index(docs: DataFrame, bits: bytes, percent: int) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             found = []
-            for s in shingle_sets(batch.column("text")):
+            for s in shingle_sets(batch.column("text"), width):
                 if len(s) < 2 or (own := set_key(s)) in seen:
                     continue
                 seen.add(own)
@@ -205,22 +205,22 @@ def _candidates(index: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= SHARED).select("a", "b")
 
 
-def _links(grouped: DataFrame, percent: int) -> DataFrame:
+def _links(grouped: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (a, b) between the sets of each group, enough to connect all that are linked."""
     def compare(group: pa.Table) -> pa.Table:
         keys = group.column("set_key").to_numpy()
-        label = linked_sets(list(shingle_sets(group.column("text").combine_chunks())), percent)
+        label = linked_sets(list(shingle_sets(group.column("text").combine_chunks(), width)), percent)
         apart = label != np.arange(len(label))
         return pa.table({"a": keys[label[apart]], "b": keys[apart]})
 
     return grouped.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (doc_id, text).
 
-    Two documents are linked if at least ``percent`` % of the shingles that either holds are in
-    both. ``component_id`` is the smallest doc_id that a document reaches by links, its own
+    Two documents are linked if at least ``percent`` % of the shingles of ``width`` words that either
+    holds are in both. ``component_id`` is the smallest doc_id that a document reaches by links, its own
     included. Equal sets are compared once. Groups of more than ``BLOCK`` candidates are cut into
     blocks, and every two blocks are compared in a task of their own.
 
@@ -230,7 +230,7 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     ignored.
     """
     docs = docs.select("doc_id", "text")
-    profiles = stored(docs.mapInArrow(_profiles, T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
+    profiles = stored(docs.mapInArrow(lambda batches: _profiles(batches, width), T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "set_key long, n_shingles long, part int, slots binary, counts binary").fields])), "set-profiles")
     parts = profiles.where(F.col("part").isNotNull()).select("part", "slots", "counts").repartition("part").mapInArrow(
         _frequent_slots, "part int, bits binary").collect()
@@ -238,7 +238,7 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     bits = b"".join(found.get(i, bytes(SLOTS // PARTS // 8)) for i in range(PARTS))
     sets = profiles.where(F.col("part").isNull()).select("doc_id", "set_key", "n_shingles")
 
-    near = connected_components(_candidates(_index(docs, bits, percent), percent))
+    near = connected_components(_candidates(_index(docs, bits, percent, width), percent))
     first = sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     wanted = near.join(first, near["node"] == first["set_key"]).select("set_key", "component", "doc_id")
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -248,7 +248,7 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     dealt = wanted.withColumn("mate", F.explode(mates)).select(
         F.col("component").alias("group"), F.least("i", "mate").alias("i"), F.greatest("i", "mate").alias("j"), "set_key", "doc_id")
     texts = docs.where(among(F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id").alias("key"))))
-    links = _links(dealt.join(texts, "doc_id").drop("doc_id").dropDuplicates(["group", "i", "j", "set_key"]), percent)
+    links = _links(dealt.join(texts, "doc_id").drop("doc_id").dropDuplicates(["group", "i", "j", "set_key"]), percent, width)
 
     groups = connected_components(links)
     named = groups.join(first, groups["node"] == first["set_key"]).groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -258,12 +258,12 @@ def similar_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one that the group is named after.
 
     Of rows repeated in id and text one stays. Rows without an id, or without words, all stay.
     """
-    found = stored(similar_documents(docs, percent), "similar")
+    found = stored(similar_documents(docs, percent, width), "similar")
     times = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max(F.col("component_id") != F.col("doc_id")).alias("gone"), F.count("*").alias("n"))
     touched = times.where(F.col("gone") | (F.col("n") > 1))

@@ -6,14 +6,17 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+import corpus_pipeline
 from feederflow.llm import passages, similar
 from feederflow.llm.components import connected_components
 from feederflow.llm.suffixes import BREAK, suffix_array
 
 
-def shingles(text):
+def shingles(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
 
 
 def grouped(nodes, links):
@@ -47,7 +50,8 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_similar_documents_equal_brute_force(documents):
+@pytest.mark.parametrize(("percent", "width"), [(85, 4), (80, 5)])
+def test_similar_documents_equal_brute_force(documents, percent, width):
     random.seed(3)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = [None, "", "  ", "one two", "One  TWO", "one two three"]
@@ -59,16 +63,25 @@ def test_similar_documents_equal_brute_force(documents):
                 for _ in range(random.randint(0, 1 + n // 40)):
                     words[random.randrange(n)] = random.choice(vocabulary)
                 texts.append(" ".join(words))
-    sets = [shingles(t) for t in texts]
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    sets = [shingles(t, width) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = grouped(range(len(texts)), links)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar.similar_documents(documents(texts)).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar.similar_documents(documents(texts), percent, width).collect()}
     assert found == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
-    kept = similar.keep_one_of_each(documents(texts))
+    kept = similar.keep_one_of_each(documents(texts), percent, width)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in expected if expected[i] == i)
     assert kept.columns == documents(texts).columns
 
 
+def test_corpus_keeps_one_of_two_documents_that_differ_in_one_passage(documents, spark):
+    words = [f"w{i}" for i in range(1000)]
+    other = words[:400] + [f"v{i}" for i in range(90)] + words[490:]
+    a, b = shingles(" ".join(words), 5), shingles(" ".join(other), 5)
+    assert 0.80 < len(a & b) / len(a | b) < 0.85
+    kept = corpus_pipeline.drop_near_copies(spark, documents([" ".join(words), " ".join(other)]), "")
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_repeated_passages_equal_brute_force(documents):
     random.seed(4)
     pieces = ["".join(random.choices("abcdé 日", k=random.randint(20, 90))) for _ in range(12)]
