@@ -21,8 +21,6 @@ COMMON_WORDS = {
     "es": ("de", "la", "que", "el", "en", "y", "a", "los"),
 }
 N_WORDS = 8
-#: Profile of documents in any other language, or in none: character classes only.
-OTHER = ""
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -104,15 +102,15 @@ def jensen_shannon(p: Column, q: Column, bins: int) -> Column:
 
 def _measures(docs: DataFrame) -> dict[str, Column]:
     text = whole_text()
-    profile = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(F.lit(OTHER))
+    profile = F.when(F.trim("lang") != "", F.col("lang"))
     classes, common = _shares(text, profile)
     return {"__profile": profile, "__c": classes, "__w": common}
 
 
 def _references(shares: DataFrame) -> DataFrame:
-    """The mean shares of each language over all its documents that have a text: as many rows as
-    ``COMMON_WORDS`` has languages and one for all others, at most."""
-    return shares.where(F.col("__c")[0] + F.col("__c")[1] + F.col("__c")[2] + F.col("__c")[3] > 0).groupBy(F.col("__profile").alias("__of")).agg(
+    """The mean shares of each language over all its documents that have a text."""
+    filled = F.col("__c")[0] + F.col("__c")[1] + F.col("__c")[2] + F.col("__c")[3] > 0
+    return shares.where(F.col("__profile").isNotNull() & filled).groupBy(F.col("__profile").alias("__of")).agg(
         F.array(*(F.avg(F.col("__c")[i]) for i in range(4))).alias("__ref_c"),
         F.array(*(F.avg(F.col("__w")[i]) for i in range(N_WORDS + 1))).alias("__ref_w"))
 
@@ -121,9 +119,9 @@ def _judged(measured: DataFrame, references: DataFrame, min_words: int = 50, max
             max_class_distance: float = 0.25, max_word_distance: float = 0.32, min_profile_words: int = 100) -> DataFrame:
     """``measured`` with ``__quality``: counts, distances from the language, and the verdict."""
     class_distance = F.coalesce(jensen_shannon(F.col("__c"), F.col("__ref_c"), 4), F.lit(0.0))
-    word_distance = F.when(F.col("__profile") == OTHER, 0.0).otherwise(
-        F.coalesce(jensen_shannon(F.col("__w"), F.col("__ref_w"), N_WORDS + 1), F.lit(0.0)))
-    joined = measured.join(F.broadcast(references), F.col("__profile") == F.col("__of"), "left").withColumn(
+    word_distance = F.when(F.col("__profile").isin(*COMMON_WORDS), F.coalesce(
+        jensen_shannon(F.col("__w"), F.col("__ref_w"), N_WORDS + 1), F.lit(0.0))).otherwise(0.0)
+    joined = measured.join(references, F.col("__profile") == F.col("__of"), "left").withColumn(
         "__distances", F.array(class_distance, word_distance))
     counts = {k: F.col("__counts")[i] for i, k in enumerate(COUNTS)}
     distances = {k: F.col("__distances")[i] for i, k in enumerate(("class_distance", "word_distance"))}
@@ -142,12 +140,13 @@ def quality_verdicts(docs: DataFrame, **limits) -> DataFrame:
     mean shares is above its limit; texts of fewer than ``min_profile_words`` words are too short
     for the distances to mean anything and are not held against them.
 
-    A missing text counts as empty and fails; a missing or other language is compared by character
-    classes only. Repeated rows are each judged. An empty table gives an empty result. Other columns
-    are ignored.
+    Each language has its own mean shares of character classes; those of ``COMMON_WORDS`` are compared
+    by their common words as well. A text whose language is missing or blank has distances of 0. A
+    missing text counts as empty and fails. Repeated rows are each judged. An empty table gives an
+    empty result. Other columns are ignored.
     """
     measured = stored(docs.select("doc_id", *(c.alias(k) for k, c in (_measures(docs) | {"__counts": text_counts(whole_text())}).items())), "quality")
-    return _judged(measured, _references(measured), **limits).select("doc_id", "__quality.*")
+    return _judged(measured, stored(_references(measured), "references"), **limits).select("doc_id", "__quality.*")
 
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:

@@ -37,6 +37,17 @@ def test_quality_counts_and_verdicts(documents):
     assert quality.quality_verdicts(documents(ODD)).count() == len(ODD) and quality.keep_good(documents([])).count() == 0
 
 
+def test_quality_compares_each_language_with_itself(documents):
+    random.seed(8)
+    scripts = {"zh": "的一是不了人我在有他这中大来上国", "it": "aeioulnrstcdpmv", None: "的一是不了人我在", " ": "aeioulnrst"}
+    rows = [(i, " ".join("".join(random.choices(scripts[lang], k=5)) for _ in range(150)), lang, "s") for i, lang in enumerate([*scripts] * 10)]
+    stray = (40, " ".join("".join(random.choices(scripts["zh"], k=5)) for _ in range(150)), "it", "s")
+    found = by_id(quality.quality_verdicts(documents([*rows, stray])))
+    assert all(found[i]["kept"] for i in range(40)) and not found[40]["kept"]
+    assert {found[i]["class_distance"] for i in range(40) if rows[i][2] in (None, " ")} == {0.0}
+    assert sorted(r["doc_id"] for r in quality.keep_good(documents([*rows, stray])).collect()) == list(range(40))
+
+
 def test_fingerprints_ignore_order_and_measure_likeness(documents):
     lines = [" ".join(f"{c}{i}{k}" for k in range(12)) for i, c in enumerate("abcdefgh")]
     found = by_id(fingerprint.edit_report(documents(["\n".join(lines), "\n".join(lines[::-1]), "\n".join(lines[:4]), "other words entirely", None, ""])))
