@@ -107,11 +107,12 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
     return keys, np.repeat(np.array([1, SHARED], np.int8), [len(single), len(joint)])
 
 
-def meeting_pairs(key: np.ndarray, weight: np.ndarray, a: np.ndarray, n: np.ndarray, percent: int) -> list[np.ndarray]:
-    """(a, b, weight) of the sets that share a key, from rows sorted by key."""
+def meeting_pairs(key: np.ndarray, weight: np.ndarray, a: np.ndarray, n: np.ndarray, percent: int, chained: bool = False) -> list[np.ndarray]:
+    """(a, b, weight) of the sets that share a key, from rows sorted by key. ``chained``: the first key
+    has more sets than these and is large."""
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     sizes = np.diff(np.append(starts, len(key)))
-    large = np.repeat(sizes > PAIRED, sizes)
+    large = np.repeat((sizes > PAIRED) | (chained & (starts == 0)), sizes)
     first = np.repeat(starts, sizes)
     found = [(a[first[large]], a[large], np.full(int(large.sum()), SHARED, np.int8))]
     key, weight, a, n = (x[~large] for x in (key, weight, a, n))
@@ -178,30 +179,34 @@ def _index(docs: DataFrame, bits: bytes, percent: int, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, weight byte, a long, n int")
 
 
-def _candidates(index: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets whose shared keys count for enough."""
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = [np.zeros(0, t) for t in (np.int64, np.int8, np.int64, np.int32)]
+def meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """``meeting_pairs`` of an index sorted by key and set, wherever its batches are cut."""
+    left = [np.zeros(0, t) for t in (np.int64, np.int8, np.int64, np.int32)]
+    chained = False  # the first set in ``left`` stands for a key that is large already
 
-        def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
-            again = np.concatenate([[False], (rows[0][1:] == rows[0][:-1]) & (rows[2][1:] == rows[2][:-1])])
-            found = meeting_pairs(*(r[~again] for r in rows), percent)
-            return pa.RecordBatch.from_arrays([pa.array(f) for f in found], names=["a", "b", "weight"])
+    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(f) for f in meeting_pairs(*rows, percent, chained)], names=["a", "b", "weight"])
 
-        for batch in batches:
-            rows = [np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate(left)]
-            cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
-            if len(rows[0]) - cut > PAIRED:  # the last key goes on: its first set stands for those so far
-                yield pairs(rows)
-                left = [r[cut:cut + 1] for r in rows]
-            else:
-                if cut:
-                    yield pairs([r[:cut] for r in rows])
-                left = [r[cut:] for r in rows]
-        if len(left[0]):
-            yield pairs(left)
-
-    met = index.repartition("key").sortWithinPartitions("key", "a").mapInArrow(meet, "a long, b long, weight byte")
+    for batch in batches:
+        rows = [np.concatenate([x, batch.column(i).to_numpy()]) for i, x in enumerate(left)]
+        again = np.concatenate([[False], (rows[0][1:] == rows[0][:-1]) & (rows[2][1:] == rows[2][:-1])])[:len(rows[0])]
+        rows = [r[~again] for r in rows]
+        cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+        if len(rows[0]) - cut > PAIRED or (chained and not cut):  # the last key goes on: its first set stands for those so far
+            yield pairs(rows)
+            left, chained = [r[cut:cut + 1] for r in rows], True
+        else:
+            if cut:
+                yield pairs([r[:cut] for r in rows])
+            left, chained = [r[cut:] for r in rows], False
+    if len(left[0]):
+        yield pairs(left)
+
+
+def _candidates(index: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets whose shared keys count for enough."""
+    met = index.repartition("key").sortWithinPartitions("key", "a").mapInArrow(
+        lambda batches: meetings(batches, percent), "a long, b long, weight byte")
     return met.groupBy("a", "b").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= SHARED).select("a", "b")
 
 

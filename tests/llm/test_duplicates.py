@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -73,6 +75,15 @@ def test_similar_documents_equal_brute_force(documents, percent, width):
     assert kept.columns == documents(texts).columns
 
 
+@pytest.mark.parametrize("size", [1, 50, 129, 150, 199, 1000])
+def test_large_keys_are_chained_wherever_batches_end(size):
+    sets = np.arange(200)
+    rows = [np.repeat([5, 6, 7], [200, 3, 200]), np.ones(403, np.int8), np.concatenate([sets, sets[:3], sets]), np.full(403, 40, np.int32)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(r[i:i + size]) for r in rows], names=["key", "weight", "a", "n"]) for i in range(0, 403, size)]
+    found = {tuple(r.values()) for b in similar.meetings(iter(batches), 85) for r in b.to_pylist()}
+    assert {(0, i, similar.SHARED) for i in range(1, 200)} <= found
+
+
 def test_corpus_keeps_one_of_two_documents_that_differ_in_one_passage(documents, spark):
     words = [f"w{i}" for i in range(1000)]
     other = words[:400] + [f"v{i}" for i in range(90)] + words[490:]
