@@ -25,6 +25,10 @@ from feederflow.llm.common import whole_text
 
 #: Counts as one more word each time that a word follows itself. No text has a word with a space.
 AGAIN = "again and again"
+#: Words of up to so many characters are remembered with what they add.
+REMEMBERED = 64
+#: Characters of a word that are worked on together.
+SLICE = 1 << 16
 
 
 class SubwordModel:
@@ -33,11 +37,16 @@ class SubwordModel:
     def __init__(self, table: np.ndarray, out: np.ndarray, bias: np.ndarray):
         self.table, self.out, self.bias = table, out, bias
 
-    def features(self, word: str) -> list[int]:
-        """Table rows of a word, its edges marked: the word itself and each three characters in a row."""
-        marked = f"<{word[:64]}>".encode("utf-32-le", "surrogatepass")
-        size = len(self.table)
-        return [crc32(marked) % size, *[crc32(marked[i:i + 12]) % size for i in range(0, len(marked) - 8, 4)]]
+    def features(self, word: str) -> Iterator[list[int]]:
+        """Table rows of a word, its edges marked, a slice at a time: each three characters in a row,
+        and the word itself."""
+        marked, size = f"<{word}>", len(self.table)
+        whole = crc32(marked[:2].encode("utf-32-le", "surrogatepass"))
+        for at in range(0, len(word), SLICE):
+            part = marked[at:at + SLICE + 2].encode("utf-32-le", "surrogatepass")
+            whole = crc32(part[8:], whole)
+            yield [crc32(part[i:i + 12]) % size for i in range(0, len(part) - 8, 4)]
+        yield [whole % size]
 
     @classmethod
     def train(cls, texts: list[str], labels: list[int], buckets: int = 1 << 16, size: int = 8, epochs: int = 10,
@@ -54,7 +63,9 @@ class SubwordModel:
             total, rows, shares = max(1, len(sequence)), [], []
             for w, n in words.items():
                 if (f := vocabulary.get(w)) is None:
-                    f = vocabulary[w] = np.array(model.features(w))
+                    f = np.concatenate([np.array(part) for part in model.features(w)])
+                    if len(w) <= REMEMBERED:
+                        vocabulary[w] = f
                 rows.append(f)
                 shares.append(np.full(len(f), n / total / len(f)))
             merged, place = np.unique(np.concatenate(rows), return_inverse=True)
@@ -81,7 +92,7 @@ class SubwordModel:
 
 
 class Scorer:
-    """Scores texts with a trained model, remembering up to ``memory`` words.
+    """Scores texts with a trained model, remembering up to ``memory`` words that aren't long.
 
     All steps from a word to the difference of the two class scores are linear, so a word is
     remembered as the one number that it adds.
@@ -96,10 +107,11 @@ class Scorer:
     def value(self, word: str) -> float:
         found = self.words.get(word)
         if found is None:
-            if len(self.words) >= self.memory:
-                self.words.clear()
-            rows = self.model.features(word)
-            found = self.words[word] = sum([self.weight[r] for r in rows]) / len(rows)
+            found = sum([sum([self.weight[r] for r in part]) for part in self.model.features(word)]) / (len(word) + 1)
+            if len(word) <= REMEMBERED:
+                if len(self.words) >= self.memory:
+                    self.words.clear()
+                self.words[word] = found
         return found
 
     def score(self, text: str) -> float:

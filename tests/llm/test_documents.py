@@ -87,6 +87,16 @@ def test_classifier_on_held_out_texts(documents, spark):
     assert scored and all(r["predicted"] == r["doc_id"] % 2 for r in scored)
 
 
+def test_classifier_reads_long_words_to_their_end():
+    random.seed(9)
+    texts = ["的一是不了人我在" * 10 + "".join(random.choices("有他这中" if i % 2 else "大来上国", k=300)) for i in range(60)]
+    scorer = classifier.Scorer(classifier.SubwordModel.train(texts[:40], [i % 2 for i in range(40)]))
+    assert all((scorer.score(t) > 0.5) == i % 2 for i, t in enumerate(texts[40:])) and set(scorer.words) == {classifier.AGAIN}
+    model = scorer.model
+    long = "ab" * classifier.SLICE
+    assert sum(map(len, model.features(long))) == len(long) + 1
+
+
 def test_mix_meets_targets(documents):
     random.seed(6)
     rows = [(i, " ".join(["w"] * random.randint(1, 40)), "en", random.choice(["a", "b", "c", None])) for i in range(600)] + [(600, "w w", "en", "tiny"), (601, None, "en", "a")]
