@@ -4,7 +4,8 @@ Emails, IP addresses, payment cards and phone numbers in full form are found by
 random field then looks at every other word with a digit or an at sign, and at words that repeat a
 name from an email address. Neighbouring words are linked, and so are distant words that repeat
 each other or share their last digits; both kinds of links favour labels that went together in
-training. Messages passed along the links carry the label of a full mention to a partial one.
+training. Messages passed along the links carry the label of a full mention to a partial one; each
+partial mention is also linked to the full ones that it repeats, however far away they are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,13 +92,21 @@ class Graph:
                 self.known[i] = mentions[at][1] + 1
         self.chain = [(i - 1, i) for i in range(1, len(words)) if not text[self.spans[i - 1][1]:self.spans[i][0]].strip()]
         self.skip, last = [], {}
+        full: dict[str, dict[int, int]] = {}
+        keyed = []
         for i, (_, _, w) in enumerate(words):
             number = digits(w)
             keys = {number[-4:]} if len(number) >= 4 else set()
-            for key in keys | {n.lower() for n in re.findall("[A-Za-z]{4,}", w.split("@")[0])}:
+            keyed.append(keys | {n.lower() for n in re.findall("[A-Za-z]{4,}", w.split("@")[0])})
+            for key in keyed[-1]:
                 if key in last and (last[key], i) not in self.chain[-1:]:
                     self.skip.append((last[key], i))
                 last[key] = i
+                if self.known[i]:
+                    full.setdefault(key, {}).setdefault(int(self.known[i]), i)
+        #: Links of partial mentions to the first full one of each kind that they repeat.
+        direct = {(min(i, j), max(i, j)) for i, keys in enumerate(keyed) if not self.known[i] for key in keys for j in full.get(key, {}).values()}
+        self.direct = sorted(direct.difference(self.chain, self.skip))
 
 
 class SkipChain:
@@ -142,7 +151,7 @@ class SkipChain:
         fixed = graph.known > 0
         own[fixed] = -30.0
         own[fixed, graph.known[fixed]] = 0.0
-        pairs = [(a, b, w) for links, w in ((graph.chain, self.chain), (graph.skip, self.skip)) for a, b in links]
+        pairs = [(a, b, w) for links, w in ((graph.chain, self.chain), (graph.skip, self.skip), (graph.direct, self.skip)) for a, b in links]
         if pairs:
             source = np.array([i for a, b, _ in pairs for i in (a, b)])
             target = np.array([i for a, b, _ in pairs for i in (b, a)])
@@ -152,6 +161,7 @@ class SkipChain:
             for _ in range(rounds):
                 belief = own.copy()
                 np.add.at(belief, target, message)
+                belief[fixed] = own[fixed]
                 sent = (belief[source] - message[back])[:, :, None] + weight
                 top = sent.max(1, keepdims=True)
                 new = np.log(np.exp(sent - top).sum(1)) + top[:, 0]
@@ -167,18 +177,31 @@ def partial_mentions(text: str, mentions: list[tuple[int, int, int]], model: Ski
     if not len(graph.known) or graph.known.all():
         return []
     p = model.marginals(graph)
-    linked = {i for a, b in [*graph.chain, *graph.skip] for i in (a, b)}
+    linked = {i for a, b in [*graph.chain, *graph.skip, *graph.direct] for i in (a, b)}
     return [(*graph.spans[i][:1], int(p[i].argmax()) - 1, graph.spans[i][1]) for i in sorted(linked)
             if not graph.known[i] and p[i].argmax() > 0 and p[i].max() >= least]
 
 
+def fragments(text: Column, most: int = 50) -> Column:
+    """The words of a text with a digit or an at sign and what stands around them: all, or ``most`` of
+    them drawn from the whole text, so that those with the same last digits or name stay together."""
+    found = F.regexp_extract_all(text, F.lit(r"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){0,2}[^\x20\x09-\x0D]*[0-9@][^\n]{0,40}"), 0)
+
+    def key(x: Column) -> Column:
+        number = F.regexp_replace(F.regexp_extract(x, r"[0-9](?:[^\x20\x09-\x0D0-9]*+[0-9]){3,30}", 0), "[^0-9]", "")
+        return F.xxhash64(F.right(number, F.lit(4)), F.when(number == "", F.lower(F.regexp_extract(x, r"([A-Za-z]{4,})[^\x20\x09-\x0D@]*+@", 1))))
+
+    ranked = F.array_sort(F.transform(found, lambda x, i: F.struct(key(x).alias("key"), F.xxhash64(i).alias("turn"), i.alias("i"), x.alias("x"))))
+    drawn = F.array_sort(F.transform(F.slice(ranked, 1, most), lambda r: F.struct(r["i"].alias("i"), r["x"].alias("x"))))
+    return F.transform(drawn, lambda r: r["x"])
+
+
 def train_field(docs: DataFrame, max_documents: int = 1000) -> SkipChain:
     """Trains on at most ``max_documents`` documents with a digit or an at sign, drawn by a hash of
     their ids; their texts are cut to the words with such characters before they are collected."""
     marked = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9@]"))
     drawn = marked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    lines = F.regexp_extract_all("text", F.lit(r"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){0,2}[^\x20\x09-\x0D]*[0-9@][^\n]{0,40}"), 0)
-    texts = marked.join(F.broadcast(drawn), "doc_id").select("doc_id", F.array_join(F.slice(lines, 1, 50), "\n").alias("t"))
+    texts = marked.join(F.broadcast(drawn), "doc_id").select("doc_id", F.array_join(fragments(F.col("text")), "\n").alias("t"))
     return SkipChain.train([Graph(r["t"], full_mentions(r["t"])) for r in texts.orderBy("doc_id", "t").limit(max_documents).collect()])
 
 

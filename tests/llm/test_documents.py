@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -79,6 +80,22 @@ def test_personal_data(documents):
     assert pii.find_personal_data(documents(ODD)).count() == len(ODD) and pii.find_personal_data(documents([])).count() == 0
 
 
+def test_far_repeats_of_a_number_get_the_label_of_its_full_mention():
+    text = "call +1 (582) 555-9616 today" + " or ask for 555-9616 there" * 60
+    node = np.zeros((len(pii.features("")), pii.LABELS))
+    node[0, 0] = 1.0
+    model = pii.SkipChain(node, np.zeros((pii.LABELS, pii.LABELS)), 4 * np.eye(pii.LABELS))
+    found = pii.partial_mentions(text, pii.full_mentions(text), model, 0.8)
+    assert [(text[s:e], pii.KINDS[k]) for s, k, e in found] == [("555-9616", "phone")] * 60
+
+
+def test_field_learns_from_the_whole_text(documents):
+    text = "\n".join(f"see 555-{1000 + i % 100} here" for i in range(400))
+    lines = documents([text, "a 1\nb 2"]).orderBy("doc_id").select(pii.fragments(F.col("text")).alias("x")).collect()
+    drawn = Counter(x.split()[1] for x in lines[0]["x"])
+    assert sum(drawn.values()) == 50 and list(drawn.values()).count(4) >= 12 and lines[1]["x"] == ["a 1", "b 2"]
+
+
 def test_classifier_on_held_out_texts(documents, spark):
     random.seed(5)
     texts = [" ".join(random.choices(["plain", "words", "about", "things"] if i % 2 else ["BUY!!", "NOW!!", "###", "$$$"], k=30)) for i in range(200)]
