@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from feederflow.llm.common import let, whole_text
 
-#: A phrase: up to four words of one paragraph, counted from where the paragraph begins.
-PHRASE = r"[^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,3}"
+#: A phrase begins at every word: it and up to three more of its paragraph. A changed word changes four at most.
+PHRASE = r"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,3}))"
 HASHES = 2
 LANES = 64 * HASHES
 #: Four lanes of 15 bits in one long, each with a spare bit that takes its carry.
@@ -55,7 +55,7 @@ def vector(text: Column) -> Column:
         return F.aggregate(hashes, F.struct(*(F.lit(0).cast("long").alias(n) for n in names)), step,
                            lambda a: F.array(F.size(parts).cast("long"), *(a[n].bitwiseAND(KEPT) for n in names)))
 
-    return F.concat(let(F.split(text, "\n"), paragraphs), let(F.regexp_extract_all(text, F.lit(PHRASE), 0), phrases))
+    return F.concat(let(F.split(text, "\n"), paragraphs), let(F.regexp_extract_all(text, F.lit(PHRASE), 1), phrases))
 
 
 def as_text(v: Column) -> Column:

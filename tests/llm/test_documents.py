@@ -58,6 +58,12 @@ def test_fingerprints_ignore_order_and_measure_likeness(documents):
     assert fingerprint.edit_report(documents(ODD)).count() == len(ODD) and fingerprint.edit_report(documents([])).count() == 0
 
 
+def test_one_more_word_leaves_a_long_paragraph_alike(documents):
+    words = [f"w{i}" for i in range(400)]
+    found = by_id(fingerprint.edit_report(documents([" ".join(words), " ".join([*words[:5], "new", *words[5:]])])))
+    assert found[0]["near_next"] > 0.9
+
+
 def test_secrets_are_judged_by_their_owners(documents):
     example = "password=changeme123"
     rows = [(i, f"see {example} in the manual", "en", f"s{i}") for i in range(5)] + [(5, 'my token = "9f8e7d6c5b4a39281706f5e4"', "en", "s1"), (6, None, None, None)]
