@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederflow.llm import bpe, classifier, fingerprint, mixing, passages, pii, quality, secrets, similar, token_counts
+from feederflow.llm import (
+    bpe,
+    classifier,
+    divergence,
+    fingerprint,
+    html,
+    mixing,
+    passages,
+    pii,
+    quality,
+    secrets,
+    similar,
+    token_counts,
+    whitening,
+)
 from feederflow.llm.common import read_documents, span_digest
 
 
@@ -82,3 +96,19 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """For every encoded length: what the corpus holds if its documents are cut to it."""
     return token_counts.context_limits(token_counts.length_histogram(read_documents(spark, folder), vocabulary_file()))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct vectors, with unit variance."""
+    return whitening.whiten_embeddings(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html.extract_pages(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark out each source."""
+    return divergence.source_divergence(read_documents(spark, folder))
