@@ -22,6 +22,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -34,6 +35,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SPACE = re.compile("[" + "".join(map(chr, WHITE)) + "]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Longest word that is remembered, and bytes of text that are encoded before their tokens are handed on.
+LONG, TOGETHER = 64, 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -45,9 +48,11 @@ def byte_characters() -> list[str]:
 
 
 class Encoder:
-    """Encodes texts with one vocabulary, remembering up to ``memory`` words and pairs."""
+    """Encodes texts with one vocabulary, remembering up to ``memory`` words, pieces of words and pairs.
 
-    def __init__(self, vocabulary: dict, memory: int = 500_000):
+    Words of over ``LONG`` characters are not remembered, which bounds the bytes as well."""
+
+    def __init__(self, vocabulary: dict, memory: int = 1 << 16):
         model = vocabulary["model"]
         suffix = model.get("end_of_word_suffix") or ""
         ids: dict[str, int] = model["vocab"]
@@ -70,6 +75,10 @@ class Encoder:
         self.automaton.make_automaton()
         self.bytes = byte_characters()
         self.memory = memory
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops all remembered words and pairs."""
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -135,7 +144,8 @@ class Encoder:
                 known = np.array(self.encode_piece(spelled), np.int32).tobytes()
                 if len(self.pieces) >= self.memory:
                     self.pieces.clear()
-                self.pieces[piece] = known
+                if len(piece) <= LONG:
+                    self.pieces[piece] = known
             found.append(known)
         return b"".join(found)
 
@@ -150,7 +160,9 @@ class Encoder:
             if tokens is None:
                 if len(known) >= self.memory:
                     known.clear()
-                tokens = known[word] = self.encode_word(word)
+                tokens = self.encode_word(word)
+                if len(word) <= LONG:
+                    known[word] = tokens
             found.append(tokens)
         return b"".join(found)
 
@@ -167,16 +179,20 @@ class Decoder:
 
     def decode(self, ids: np.ndarray, ends: np.ndarray, step: int = 1 << 16) -> pa.Array:
         """One text for each of the runs of ``ids`` that stop before ``ends``, ``step`` tokens at a time."""
-        sizes = self.offsets[ids + 1] - self.offsets[ids]
-        starts = np.concatenate([[0], ends[:-1]])
-        sizes[ends[ends > starts] - 1] -= 1  # no space after the last token
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        parts = []
+        last = ends[np.diff(ends, prepend=0) > 0] - 1
+        offsets = np.zeros(len(ends) + 1, np.int64)
+        parts, done = [], 0
         for i in range(0, len(ids), step):
-            n = sizes[i:i + step]
-            first = np.repeat(self.offsets[ids[i:i + step]] - (edges[i:i + step][:len(n)] - edges[i]), n)
-            parts.append(self.bytes[first + np.arange(len(first))].tobytes())
-        offsets = np.concatenate([[0], edges[ends]]).astype(np.int64)
+            own = ids[i:i + step].astype(np.int64)
+            first = self.offsets[own]
+            sizes = self.offsets[own + 1] - first
+            a, b = np.searchsorted(last, [i, i + len(own)])
+            sizes[last[a:b] - i] -= 1  # no space after the last token
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            parts.append(self.bytes[np.repeat(first - edges[:-1], sizes) + np.arange(edges[-1])].tobytes())
+            a, b = np.searchsorted(ends, [i + 1, i + len(own) + 1])
+            offsets[a + 1:b + 1] = done + edges[ends[a:b] - i]
+            done += int(edges[-1])
         return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets.tobytes()), pa.py_buffer(b"".join(parts)))
 
 
@@ -200,24 +216,38 @@ def _with(batch: pa.RecordBatch, keep: list[str], name: str, values: pa.Array) -
     return pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), values], names=[*keep, name])
 
 
-def encode_documents(docs: DataFrame, vocabulary_file: str, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``docs`` (all, unless given) and ``ids``, the tokens of ``text``.
+def few_at_a_time(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``TOGETHER`` bytes of a text column, a longer text alone."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOGETHER, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
+def encode_documents(docs: DataFrame, vocabulary_file: str, keep: list[str] | None = None, decode: bool = False) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all, unless given) and ``ids``, the tokens of ``text``; with
+    ``decode`` also ``decoded``, the text that these tokens stand for.
 
     A missing or empty text has no tokens. Repeated rows are each encoded; an empty table gives an
-    empty result. A column of the table named ``ids`` gives way to the tokens.
+    empty result. A column of the table named ``ids`` (or ``decoded``) gives way to the new one.
     """
     packed = read_vocabulary(vocabulary_file)
-    keep = [c for c in (docs.columns if keep is None else keep) if c != "ids"]
+    new = [T.StructField("ids", T.ArrayType(T.IntegerType()))] + [T.StructField("decoded", T.StringType())] * decode
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in [f.name for f in new]]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(packed)
-        for batch in batches:
-            found = [encoder.encode(t) if t else b"" for t in batch.column("text").to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield _with(batch, keep, "ids", ids)
-
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField("ids", T.ArrayType(T.IntegerType()))])
+        for part in (p for batch in batches for p in few_at_a_time(batch, "text")):
+            found = [encoder.encode(t.as_py() or "") for t in part.column("text")]
+            ends = np.cumsum([len(f) // 4 for f in found])
+            flat = np.frombuffer(b"".join(found), np.int32)
+            done = _with(part, keep, "ids", pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(flat)))
+            yield _with(done, [*keep, "ids"], "decoded", _decoder(packed).decode(flat, ends).cast(pa.string())) if decode else done
+        encoder.forget()
+
+    schema = T.StructType([docs.schema[c] for c in keep] + new)
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode, schema)
 
 
@@ -234,7 +264,7 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str, keep: list[str] |
         for batch in batches:
             ids = batch.column("ids")
             ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).astype(np.int64)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = ids.flatten().to_numpy(zero_copy_only=False)
             yield _with(batch, keep, "decoded", decoder.decode(flat, ends).cast(pa.string()))
 
     schema = T.StructType([encoded.schema[c] for c in keep] + [T.StructField("decoded", T.StringType())])

@@ -78,9 +78,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its tokens and of the text they decode to."""
-    path = vocabulary_file()
-    encoded = bpe.encode_documents(read_documents(spark, folder), path, keep=["doc_id"])
-    both = bpe.decode_documents(encoded, path)
+    both = bpe.encode_documents(read_documents(spark, folder), vocabulary_file(), keep=["doc_id"], decode=True)
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
