@@ -6,7 +6,7 @@ be put in or taken out by adding or subtracting its own vector. Everything here
 DataFrame functions, so the work stays inside Spark's own code.
 
 A paragraph's vector has two parts. Eight lanes modulo 2**32 hash the paragraph whole and tell
-documents apart. ``LANES`` lanes modulo 2**15 count, for each bit of a hash, the phrases of the
+documents apart. 128 more lanes modulo 2**32 count, for each bit of a hash, the phrases of the
 paragraph that have it set, beside the number of phrases; from these follows how much of their
 wording two documents share.
 """
@@ -23,11 +23,10 @@ from feederflow.llm.common import let, whole_text
 #: A phrase begins at every word: it and up to three more of its paragraph. A changed word changes four at most.
 PHRASE = r"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,3}))"
 HASHES = 2
-LANES = 64 * HASHES
-#: Four lanes of 15 bits in one long, each with a spare bit that takes its carry.
+#: Four lanes of 16 bits in one long count ``COUNTED`` phrases at most, then they go into lanes of 32 bits.
 ONES = 0x0001000100010001
-KEPT = 0x7FFF7FFF7FFF7FFF
-LOW32 = 0xFFFFFFFF
+COUNTED = (1 << 15) - 1
+LOW16, LOW32 = 0xFFFF, 0xFFFFFFFF
 
 
 def vector(text: Column) -> Column:
@@ -36,24 +35,33 @@ def vector(text: Column) -> Column:
         names = [f"p{i}" for i in range(8)]
 
         def step(a: Column, part: Column) -> Column:
-            hashes = [F.xxhash64(part, F.lit(i)) for i in range(4)]
+            hashes = [F.xxhash64(F.lit(i), part) for i in range(4)]
             lanes = [x for h in hashes for x in (h.bitwiseAND(LOW32), F.shiftrightunsigned(h, 32))]
             return F.struct(*((a[n] + x).bitwiseAND(LOW32).alias(n) for n, x in zip(names, lanes)))
 
         return F.aggregate(parts, F.struct(*(F.lit(0).cast("long").alias(n) for n in names)), step,
                            lambda a: F.array(*(a[n] for n in names)))
 
-    def phrases(parts: Column) -> Column:
+    def zeros(names: list[str]) -> Column:
+        return F.struct(*(F.lit(0).cast("long").alias(n) for n in names))
+
+    def counted(parts: Column) -> Column:
         names = [f"q{i}" for i in range(16 * HASHES)]
+        # The number of the hash comes first: what follows then starts from different states.
+        hashes = F.transform(parts, lambda p: F.struct(*(F.xxhash64(F.lit(i), p).alias(f"h{i}") for i in range(HASHES))))
+        return F.aggregate(hashes, zeros(names), lambda a, h: F.struct(*(
+            (a[n] + F.shiftrightunsigned(h[f"h{i // 16}"], i % 16).bitwiseAND(ONES)).alias(n) for i, n in enumerate(names))),
+            lambda a: F.array(*(a[n] for n in names)))
 
-        def step(a: Column, h: Column) -> Column:
-            return F.struct(*(
-                (a[n].bitwiseAND(KEPT) + F.shiftrightunsigned(h[f"h{i // 16}"], i % 16).bitwiseAND(ONES)).alias(n)
-                for i, n in enumerate(names)))
+    def widened(x: Column) -> Column:
+        return F.array(*(F.shiftrightunsigned(x, k).bitwiseAND(LOW16) + F.shiftleft(F.shiftrightunsigned(x, k + 16).bitwiseAND(LOW16), 32)
+                         for k in (0, 32)))
 
-        hashes = F.transform(parts, lambda p: F.struct(*(F.xxhash64(p, F.lit(i)).alias(f"h{i}") for i in range(HASHES))))
-        return F.aggregate(hashes, F.struct(*(F.lit(0).cast("long").alias(n) for n in names)), step,
-                           lambda a: F.array(F.size(parts).cast("long"), *(a[n].bitwiseAND(KEPT) for n in names)))
+    def phrases(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(parts) / COUNTED).cast("int")), lambda b: F.flatten(F.transform(
+            counted(F.slice(parts, b * COUNTED + 1, F.lit(COUNTED))), widened)))
+        sums = F.reduce(blocks, F.array_repeat(F.lit(0).cast("long"), 32 * HASHES), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        return F.concat(F.array(F.size(parts).cast("long")), sums)
 
     return F.concat(let(F.split(text, "\n"), paragraphs), let(F.regexp_extract_all(text, F.lit(PHRASE), 1), phrases))
 
@@ -61,7 +69,7 @@ def vector(text: Column) -> Column:
 def as_text(v: Column) -> Column:
     """The fingerprint as lowercase hexadecimal digits."""
     head = F.transform(F.slice(v, 1, 8), lambda x: F.lpad(F.hex(x), 8, "0"))
-    tail = F.transform(F.slice(v, 9, 16 * HASHES + 1), lambda x: F.lpad(F.hex(x), 16, "0"))
+    tail = F.transform(F.slice(v, 9, 32 * HASHES + 1), lambda x: F.lpad(F.hex(x), 16, "0"))
     return F.lower(F.concat(F.array_join(head, ""), F.array_join(tail, "")))
 
 
@@ -72,10 +80,8 @@ def likeness(a: Column, b: Column) -> Column:
     of random signs, and the product of two such sums grows only with shared phrases.
     """
     def signs(v: Column) -> Column:
-        half = F.lit(1 << 14)
-        return F.flatten(F.transform(F.slice(v, 10, 16 * HASHES), lambda x: F.array(*(
-            ((F.shiftrightunsigned(x, 16 * k).bitwiseAND(0x7FFF) * 2 - v[8] + half).bitwiseAND(0x7FFF) - half).cast("double")
-            for k in range(4)))))
+        return F.flatten(F.transform(F.slice(v, 10, 32 * HASHES), lambda x: F.array(*(
+            (lane * 2 - v[8]).cast("double") for lane in (x.bitwiseAND(LOW32), F.shiftrightunsigned(x, 32))))))
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
@@ -85,19 +91,30 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), shared)))
 
 
-def with_next(docs: DataFrame, names: list[str], rows_per_range: int = 16, max_ranges: int = 65536) -> DataFrame:
+def with_next(docs: DataFrame, names: list[str], rows_per_range: int = 16, quantiles: int = 512) -> DataFrame:
     """``docs`` with ``next_<name>`` for each of ``names``: the values of the next row by doc_id, and
     for the last row those of the first.
 
-    The ids are cut into equal ranges, at most ``max_ranges``. A row looks inside its range; the
-    first row of each range is also handed to the range before it. A missing id comes first, and
-    rows with equal ids are in the order of their values.
+    The ids are cut at their approximate quantiles, and between these into equal ranges, so that ids in
+    distant clusters spread as well as others. A row looks inside its range; the first row of each range
+    is also handed to the range before it. A missing id comes first, and rows with equal ids are in the
+    order of their values.
     """
-    least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    least, width = least or 0, float((most or 0) - (least or 0) + 1)
-    ranges = min(max_ranges, math.ceil(n / rows_per_range))
-    place = F.floor((F.col("doc_id") - least).cast("double") / width * ranges)
-    ranged = docs.withColumn("range", F.coalesce(place, F.lit(-1)))
+    n = docs.count()
+    parts = max(1, min(quantiles, n // rows_per_range))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(parts + 1)], 20 * parts)).first()[0] or [0]
+    cuts = sorted(set(cuts))
+    inside = math.ceil(min(65536, n / rows_per_range) / len(cuts))
+    bounds = F.array(*(F.lit(c).cast("long") for c in [*cuts, cuts[-1] + 1]))
+
+    def place(part: Column) -> Column:
+        # Cuts are approximate: ids before the first and after the last stay in the ranges at the ends.
+        low, high = F.element_at(bounds, part), F.element_at(bounds, part + 1)
+        share = (F.col("doc_id") - low).cast("double") / (high - low)
+        return part * inside + F.greatest(F.lit(0), F.least(F.lit(inside - 1), F.floor(share * inside)))
+
+    part = F.least(F.lit(len(cuts)), F.greatest(F.lit(1), F.size(F.filter(bounds, lambda c: c <= F.col("doc_id")))))
+    ranged = docs.withColumn("range", F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(let(part, place).cast("long")))
     order = [F.col("doc_id").asc_nulls_first(), *(F.col(n) for n in names)]
     firsts = ranged.groupBy("range").agg(F.min(F.struct(F.col("doc_id"))).alias("first"))
     by_range = Window.orderBy("range")

@@ -49,6 +49,14 @@ def test_quality_compares_each_language_with_itself(documents):
     assert sorted(r["doc_id"] for r in quality.keep_good(documents([*rows, stray])).collect()) == list(range(40))
 
 
+def test_fingerprints_tell_texts_apart_and_count_long_ones(documents):
+    texts = ["feederflow-rocks", "hmUh7YnrKTj`kT/^", "word " * 16_003, "word " * 17_003, "word " * 40_000, "end"]
+    found = by_id(fingerprint.edit_report(documents([(10**9 * (i // 2) + i, t, "en", "s") for i, t in enumerate(texts)])))
+    rows = [found[i] for i in sorted(found)]
+    assert len({r["fingerprint"] for r in rows}) == len(texts) and rows[0]["near_next"] < 0.5
+    assert rows[2]["near_next"] > 0.99 and 0.5 < rows[3]["near_next"] < 0.9 and rows[4]["near_next"] < 0.01
+
+
 def test_fingerprints_ignore_order_and_measure_likeness(documents):
     lines = [" ".join(f"{c}{i}{k}" for k in range(12)) for i, c in enumerate("abcdefgh")]
     found = by_id(fingerprint.edit_report(documents(["\n".join(lines), "\n".join(lines[::-1]), "\n".join(lines[:4]), "other words entirely", None, ""])))
