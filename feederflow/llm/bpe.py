@@ -47,12 +47,32 @@ def byte_characters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+class Memory(dict):
+    """Remembers the latest ``size`` entries at least, and at most twice as many. One that is asked for
+    again stays."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        if (value := self.older.get(key)) is not None:
+            self[key] = value
+        return value
+
+    def __setitem__(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        super().__setitem__(key, value)
+
+
 class Encoder:
-    """Encodes texts with one vocabulary, remembering up to ``memory`` words, pieces of words and pairs.
+    """Encodes texts with one vocabulary, remembering about ``memory`` words, pieces of words and pairs.
 
     Words of over ``LONG`` characters are not remembered, which bounds the bytes as well."""
 
-    def __init__(self, vocabulary: dict, memory: int = 1 << 16):
+    def __init__(self, vocabulary: dict, memory: int = 1 << 17):
         model = vocabulary["model"]
         suffix = model.get("end_of_word_suffix") or ""
         ids: dict[str, int] = model["vocab"]
@@ -79,9 +99,7 @@ class Encoder:
 
     def forget(self) -> None:
         """Drops all remembered words and pairs."""
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.pairs, self.pieces, self.words = Memory(2 * self.memory), Memory(self.memory), Memory(self.memory)
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether the merges leave the tokens ``a`` and ``b`` apart where they meet.
@@ -90,7 +108,7 @@ class Encoder:
         pieces that then touch would have been merged sooner.
         """
         key = (a, b)
-        if (known := self.pairs.get(key)) is not None:
+        if (known := self.pairs[key]) is not None:
             return known
         fits = key not in self.ranks
         while fits:
@@ -104,8 +122,6 @@ class Encoder:
             else:
                 b = left
                 fits = self.ranks.get((a, b), rank_b + 1) > rank_b
-        if len(self.pairs) >= self.memory:
-            self.pairs.clear()
         self.pairs[key] = fits
         return fits
 
@@ -139,11 +155,9 @@ class Encoder:
         plain = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         found = []
         for piece in PIECES.findall(plain):
-            if (known := self.pieces.get(piece)) is None:
+            if (known := self.pieces[piece]) is None:
                 spelled = "".join([self.bytes[b] for b in piece.encode()]) + END
                 known = np.array(self.encode_piece(spelled), np.int32).tobytes()
-                if len(self.pieces) >= self.memory:
-                    self.pieces.clear()
                 if len(piece) <= LONG:
                     self.pieces[piece] = known
             found.append(known)
@@ -156,10 +170,8 @@ class Encoder:
                             for part in self.special_pattern.split(text))
         known, found = self.words, []
         for word in SPACE.split(text) if SEPARATORS.search(text) else text.split():
-            tokens = known.get(word)
+            tokens = known[word]
             if tokens is None:
-                if len(known) >= self.memory:
-                    known.clear()
                 tokens = self.encode_word(word)
                 if len(word) <= LONG:
                     known[word] = tokens
