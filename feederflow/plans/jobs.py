@@ -511,8 +511,7 @@ def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bound_lines(lines: DataFrame) -> DataFrame:
-    width = ld.max_cells(lines)
-    return ld.bind_to_headers(ld.parse_cells(lines, width), ld.file_headers(lines), width)
+    return ld.bind_to_headers(lines.where("line_no > 1"), ld.file_headers(lines))
 
 
 def landing_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
