@@ -16,9 +16,10 @@ from feederflow.functions import fingerprint_of
 from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
-from feederflow.operators import quality, reports, serving
+from feederflow.operators import quality, reports, serving, trends
 from feederflow.plans import stages
 from feederflow.session import ensure_utc, run_folder
+from feederflow.sinks.synced import SyncedCopy
 from feederflow.sinks.tables import Lakehouse, change_feed, file_ranges, write_clustered
 from feederflow.sources import landing as ld
 from feederflow.sources.feeds import Feeds, read_feeds, table_path
@@ -623,3 +624,48 @@ def relinked_der(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = rows.where(~F.col("has_valid_circuit_link")).join(known, ["source_utility", "circuit_id"], "left_semi")
     return stale.join(first_seen, ["source_utility", "circuit_id"], "left").select(
         "der_status", "source_utility", "der_id", "circuit_id", "nameplate_rating_mw", "circuit_known_since")
+
+
+# ---------------------------------------------------------------- changes over time
+
+def _histories_and_loads(feeds: Feeds) -> tuple[dict[str, DataFrame], list]:
+    calendar = hist.load_calendar(feeds)
+    times = [r["load_time"] for r in calendar.orderBy(hist.LOAD_NO).collect()]
+    return {e: hist.replay_history(feeds, e, calendar) for e in stages.ENTITY_ORDER}, times
+
+
+def feeder_capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feeder's hosting capacity and DER counts after every monthly load."""
+    h, times = _histories_and_loads(_feeds(spark, data_dir))
+    return trends.feeder_capacity_trend(trends.feeders_by_load(h["circuit"], h["installed_der"], h["planned_der"], times))
+
+
+def feeder_saturation_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the planned queue would fill each feeder's hosting capacity."""
+    feeds = _feeds(spark, data_dir)
+    return trends.feeder_saturation_date(cf.conform_circuit(feeds), cf.union_der(feeds, "planned_der", dedup=True))
+
+
+def queue_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long queued projects stayed in each status."""
+    feeds = _feeds(spark, data_dir)
+    return trends.queue_dwell_time(hist.replay_planned_history(feeds), stages.latest_ingest_time(feeds))
+
+
+def late_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose newest content was overwritten by an older file loaded later."""
+    return trends.late_overwrites(_feeds(spark, data_dir))
+
+
+def serving_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring an application's copies of both serving tables up to date after every monthly load; per
+    load and table, the rows it was sent. A ``folder`` that has copies already is sent what it lacks."""
+    h, times = _histories_and_loads(_feeds(spark, data_dir))
+    by_load = trends.feeders_by_load(h["circuit"], h["installed_der"], h["planned_der"], times)
+    folder = folder or run_folder(spark, "application-copy")
+    parts = []
+    for table, (changes, keys) in trends.serving_changes(by_load, h["installed_der"], h["planned_der"]).items():
+        copy = SyncedCopy(spark, f"{folder}/{table}", keys)
+        copy.send(changes, times)
+        parts.append(copy.report(changes.schema).select("loaded_at", F.lit(table).alias("table_name"), "inserted", "updated", "copy_rows"))
+    return parts[0].unionByName(parts[1])
