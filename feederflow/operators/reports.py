@@ -176,11 +176,11 @@ def distinct_der_approx(feeds: Feeds, rsd: float = 0.005) -> DataFrame:
 
 # ---------------------------------------------------------------- history reports
 
-def capacity_quantiles_approx(circuit_history: DataFrame, quantiles=(0.5, 0.9, 0.99),
+def capacity_quantiles_approx(circuits: DataFrame, quantiles=(0.5, 0.9, 0.99),
                               accuracy: int = 100000) -> DataFrame:
     """Approximate quantiles of known max hosting capacity per utility over current feeders."""
     qs = [float(q) for q in quantiles]
-    cur = circuit_history.where("is_current").where(F.col("max_hosting_capacity_mw").isNotNull())
+    cur = circuits.where(F.col("max_hosting_capacity_mw").isNotNull())
     est = cur.groupBy("source_utility").agg(
         F.percentile_approx("max_hosting_capacity_mw", qs, accuracy).alias("_values"))
     return est.select("source_utility", F.explode(F.arrays_zip(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.functions import fingerprint_of
-from feederflow.model import CIRCUIT_TRACKED, ENTITIES, FEED_NAMES, FEEDS
+from feederflow.model import CIRCUIT_TRACKED, DER_FEEDS, ENTITIES, FEED_NAMES, FEEDS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
 from feederflow.operators import quality, reports, serving, trends
@@ -223,24 +223,22 @@ def _last_load(feeds: Feeds) -> tuple[DataFrame, DataFrame, object]:
 def circuit_changes_in_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming circuit of the last load classed new, changed or unchanged."""
     before, incoming, _ = _last_load(_feeds(spark, data_dir))
-    spec = ENTITIES["circuit"]
-    return hist.detect_changes(before, hist.with_fingerprint(incoming, spec), spec).select("circuit_bk", "change")
+    return hist.compare_load(before, incoming, ENTITIES["circuit"]).where("change <> 'absent'").select("circuit_bk", "change")
 
 
 def circuit_versions_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit versions the last load ends."""
     before, incoming, t = _last_load(_feeds(spark, data_dir))
     spec = ENTITIES["circuit"]
-    classified = hist.detect_changes(before, hist.with_fingerprint(incoming, spec), spec)
-    return hist.close_versions(before, classified, spec, t).select("circuit_bk", "effective_from", "effective_to")
+    return hist.closed_versions(hist.compare_load(before, incoming, spec), spec, t).select(
+        "circuit_bk", "effective_from", "effective_to")
 
 
 def circuit_versions_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuit versions the last load adds."""
     before, incoming, t = _last_load(_feeds(spark, data_dir))
     spec = ENTITIES["circuit"]
-    classified = hist.detect_changes(before, hist.with_fingerprint(incoming, spec), spec)
-    return hist.open_versions(classified, spec, t)
+    return hist.opened_versions(hist.compare_load(before, incoming, spec), spec, t)
 
 
 def planned_history_steps(spark: SparkSession, data_dir: str,
@@ -299,13 +297,12 @@ def circuit_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circuit_capacity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current circuit, whether its max hosting capacity is known."""
-    h = hist.replay_circuit_history(_feeds(spark, data_dir))
-    return serving.capacity_flag(h.where("is_current")).select(
+    return serving.capacity_flag(cf.conform_circuit(_feeds(spark, data_dir))).select(
         "circuit_bk", "max_hosting_capacity_mw", "has_capacity")
 
 
 def capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.capacity_quantiles_approx(hist.replay_circuit_history(_feeds(spark, data_dir)))
+    return reports.capacity_quantiles_approx(cf.conform_circuit(_feeds(spark, data_dir)))
 
 
 def feeder_capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +344,16 @@ def der_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.der_by_feeder(h["installed_der"], h["planned_der"])
 
 
+def current_der(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current DER of both kinds, tagged by status, in their tracked columns but for the type: the
+    conformed rows hold the same values there as the current versions of the histories."""
+    feeds = _feeds(spark, data_dir)
+    installed, planned = (cf.union_der(feeds, f"{s}_der", dedup=True).withColumn("der_status", F.lit(s)) for s in ("installed", "planned"))
+    return installed.unionByName(planned, allowMissingColumns=True)
+
+
 def der_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.der_rollup(der_rows(spark, data_dir))
+    return serving.der_rollup(current_der(spark, data_dir))
 
 
 def circuit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,15 +368,27 @@ def feeders_over_threshold(spark: SparkSession, data_dir: str, threshold_mw: flo
 
 
 def der_for_feeder(spark: SparkSession, data_dir: str, circuit_id: str | None = None) -> DataFrame:
-    """Serving query: the DER of one feeder id; by default the U1 feeder with the most rows."""
-    feeds, h = _serving(spark, data_dir)
-    rows = serving.der_by_feeder(h["installed_der"], h["planned_der"])
-    if circuit_id is not None:
-        return serving.der_for_feeder(rows, circuit_id)
-    ids = (feeds.u1_circuits.where(F.col("Circuits_Phase3_CIRCUIT").isNotNull())
-           .groupBy(F.col("Circuits_Phase3_CIRCUIT").alias("circuit_id")).agg(F.count(F.lit(1)).alias("n")))
-    busiest = ids.orderBy(F.col("n").desc(), F.col("circuit_id").asc()).limit(1).select("circuit_id")
-    return rows.join(busiest, "circuit_id", "left_semi").select(*rows.columns)
+    """Serving query: the DER of one feeder id; by default the U1 feeder with the most rows.
+
+    Only DER whose latest row names the feeder can be on it, so history is built for these alone.
+    """
+    feeds = _feeds(spark, data_dir)
+    if circuit_id is None:
+        # The answer to this top-1 question is one id.
+        ids = feeds.u1_circuits.where(F.col("Circuits_Phase3_CIRCUIT").isNotNull()).groupBy("Circuits_Phase3_CIRCUIT").count()
+        found = ids.orderBy(F.col("count").desc(), "Circuits_Phase3_CIRCUIT").take(1)
+        circuit_id = found[0][0] if found else None
+    calendar, own = hist.load_calendar(feeds), {}
+    for name, df in feeds.items():
+        spec = FEEDS[name]
+        if name in DER_FEEDS:
+            here = cf.dedup_feed(df, name).where(F.col(spec.mapping["circuit_id"]) == F.lit(circuit_id)).select(
+                F.col(spec.id_column).alias("_id"))
+            df = df.join(here, F.col(spec.id_column).eqNullSafe(F.col("_id")), "left_semi")
+        own[name] = df
+    some = Feeds(**own, der_type_map=feeds.der_type_map)
+    return serving.der_for_feeder(serving.der_by_feeder(
+        hist.replay_installed_history(some, calendar), hist.replay_planned_history(some, calendar)), circuit_id)
 
 
 def top_feeders(spark: SparkSession, data_dir: str, threshold_mw: float = DEFAULT_THRESHOLD_MW, k: int = 5) -> DataFrame:
@@ -391,7 +408,7 @@ def freshest_feeders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def feeder_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.feeder_headroom(feeder_rows(spark, data_dir))
+    return serving.feeder_headroom(current_feeders(spark, data_dir))
 
 
 def orphan_der(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +417,7 @@ def orphan_der(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cross_feed_duplicate_projects(der_rows(spark, data_dir))
+    return reports.cross_feed_duplicate_projects(current_der(spark, data_dir))
 
 
 def capacity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,8 +443,9 @@ def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, h = _serving(spark, data_dir)
-    return quality.data_quality(h).select("entity", "source_utility", "total_rows", "missing_capacity_rows")
+    feeds = _feeds(spark, data_dir)
+    current = {"circuit": cf.conform_circuit(feeds)} | {e: cf.union_der(feeds, e, dedup=True) for e in stages.ENTITY_ORDER[1:]}
+    return quality.completeness(current)
 
 
 def link_rates(spark: SparkSession, data_dir: str) -> DataFrame:
