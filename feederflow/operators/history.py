@@ -204,25 +204,41 @@ def _version(source: str, spec: EntitySpec, **history_values: Column) -> Column:
     return F.struct(*(history_values.get(c, F.col(f"{source}.{c}")).alias(c) for c in spec.history_columns))
 
 
+def _closed(spec: EntitySpec, load_time) -> Column:
+    return _version("held", spec, effective_to=F.lit(load_time).cast("timestamp"), is_current=F.lit(False))
+
+
+def _opened(spec: EntitySpec, load_time) -> Column:
+    return _version("brought", spec, effective_from=F.lit(load_time).cast("timestamp"),
+                    effective_to=F.lit(None).cast("timestamp"), is_current=F.lit(True))
+
+
 def closed_versions(load: DataFrame, spec: EntitySpec, load_time) -> DataFrame:
     """The current versions that a compared load ends, as they are afterwards."""
-    ended = _version("held", spec, effective_to=F.lit(load_time).cast("timestamp"), is_current=F.lit(False))
-    return load.where("change = 'changed'").select(ended.alias("v")).select("v.*")
+    return load.where("change = 'changed'").select(_closed(spec, load_time).alias("v")).select("v.*")
 
 
 def opened_versions(load: DataFrame, spec: EntitySpec, load_time) -> DataFrame:
     """The versions that a compared load begins."""
-    begun = _version("brought", spec, effective_from=F.lit(load_time).cast("timestamp"),
-                     effective_to=F.lit(None).cast("timestamp"), is_current=F.lit(True))
-    return load.where("change in ('new', 'changed')").select(begun.alias("v")).select("v.*")
+    return load.where("change in ('new', 'changed')").select(_opened(spec, load_time).alias("v")).select("v.*")
+
+
+def versions_after(load: DataFrame, spec: EntitySpec, load_time) -> DataFrame:
+    """What a compared load makes of the current versions: those it closes and those current afterwards.
+
+    Each key's one or two versions come from its one compared row, so the load is worked out once.
+    """
+    change = F.col("change")
+    held = F.when(change == "changed", _closed(spec, load_time)).otherwise(F.col("held"))
+    both = F.array(held, F.when(change.isin("new", "changed"), _opened(spec, load_time)))
+    return load.select(F.explode(F.filter(both, lambda v: v.isNotNull())).alias("v")).select("v.*")
 
 
 def scd2_apply(history: DataFrame, incoming: DataFrame, spec: EntitySpec, load_time) -> tuple[DataFrame, DataFrame]:
     """The next history after one load, and the compared load."""
     load = compare_load(history, incoming, spec)
-    kept = history.where("not is_current").select(*spec.history_columns).unionByName(
-        load.where("change in ('unchanged', 'absent')").select("held.*"))
-    return kept.unionByName(closed_versions(load, spec, load_time)).unionByName(opened_versions(load, spec, load_time)), load
+    past = history.where("not is_current").select(*spec.history_columns)
+    return past.unionByName(versions_after(load, spec, load_time)), load
 
 
 # ---------------------------------------------------------------- reading a history

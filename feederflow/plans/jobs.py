@@ -17,7 +17,7 @@ from feederflow.model import CIRCUIT_TRACKED, DER_FEEDS, ENTITIES, FEED_NAMES, F
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
 from feederflow.operators import quality, reports, serving, trends
-from feederflow.plans import stages
+from feederflow.plans import stages, withdraw
 from feederflow.session import ensure_utc, run_folder
 from feederflow.sinks.synced import SyncedCopy
 from feederflow.sinks.tables import Lakehouse, change_feed, file_ranges, write_clustered
@@ -189,7 +189,7 @@ def _stored_history(spark: SparkSession, data_dir: str, entity: str) -> DataFram
     lake = _lake(spark, f"{entity}-history")
     lake.bootstrap()
     feeds = _feeds(spark, data_dir)
-    lake.rewrite("silver", entity, hist.replay_history(feeds, entity), sort_within=[ENTITIES[entity].key])
+    lake.rewrite("silver", entity, hist.replay_history(feeds, entity), sort_within=stages.LAYOUT[entity])
     return lake.read("silver", entity)
 
 
@@ -249,17 +249,15 @@ def planned_history_steps(spark: SparkSession, data_dir: str,
     spec = ENTITIES["planned_der"]
     lake = _lake(spark, "planned-steps")
     lake.bootstrap()
-    steps = [(1, early, stages.latest_ingest_time(early)), (2, feeds, stages.latest_ingest_time(feeds))]
-    steps.append((3, feeds, steps[1][2]))
-    out = []
+    last = stages.latest_ingest_time(feeds)
+    steps = [(1, early, stages.latest_ingest_time(early)), (2, feeds, last), (3, feeds, last)]
+    out, total = [], 0
     for step, view, t in steps:
-        before = lake.read("silver", "planned_der")
-        rows_before = before.count()
-        nxt, _ = hist.scd2_apply(before, cf.conform_planned_der(view), spec, t)
-        lake.rewrite("silver", "planned_der", nxt, sort_within=[spec.key])
-        stored = lake.read("silver", "planned_der")
-        total = stored.count()
-        out.append((step, total - rows_before, stored.where("is_current").count(), total))
+        load = hist.compare_load(lake.read("silver", "planned_der"), cf.conform_planned_der(view), spec)
+        lake.add_load("planned_der", hist.versions_after(load, spec, t), stages.LAYOUT["planned_der"])
+        current, rows = lake.read("silver", "planned_der").agg(F.count_if("is_current"), F.count(F.lit(1))).first()
+        out.append((step, rows - total, current, rows))
+        total = rows
     return _rows(spark, out, "step int, versions_added bigint, current_rows bigint, total_rows bigint")
 
 
@@ -489,17 +487,25 @@ def platinum_build(spark: SparkSession, data_dir: str, pipeline_version: str | N
     return _rows(spark, stages.platinum_build(lake, pipeline_version), "table_name string, rows_written bigint")
 
 
+def _circuit_history_table(spark: SparkSession, data_dir: str, label: str) -> Lakehouse:
+    """An environment with the circuit history as a declared table."""
+    lake = _lake(spark, label)
+    lake.bootstrap()
+    lake.rewrite("silver", "circuit", hist.replay_circuit_history(_feeds(spark, data_dir)), sort_within=stages.LAYOUT["circuit"])
+    return lake
+
+
 def circuit_history_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored circuit history after adding a string column in place."""
-    lake, _ = _stored_histories(spark, _feeds(spark, data_dir), "add-columns")
+    lake = _circuit_history_table(spark, data_dir, "add-columns")
     lake.add_columns("silver", "circuit", "feeder_name STRING")
     return lake.read("silver", "circuit")
 
 
 def circuit_table_replaced_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored circuit history table replaced, rows and schema, by the current circuits."""
-    lake, h = _stored_histories(spark, _feeds(spark, data_dir), "replace-schema")
-    lake.replace("silver", "circuit", hist.current_state(h["circuit"]))
+    lake = _circuit_history_table(spark, data_dir, "replace-schema")
+    lake.replace("silver", "circuit", hist.current_state(lake.read("silver", "circuit")))
     return lake.read("silver", "circuit")
 
 
@@ -687,3 +693,10 @@ def serving_sync(spark: SparkSession, data_dir: str, folder: str | None = None)
         copy.send(changes, times)
         parts.append(copy.report(changes.schema).select("loaded_at", F.lit(table).alias("table_name"), "inserted", "updated", "copy_rows"))
     return parts[0].unionByName(parts[1])
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, feed: str = "u1_circuits", month: str = "2026-03") -> DataFrame:
+    """The history versions that change when one month's delivery of a feed is taken back out."""
+    feeds = _feeds(spark, data_dir)
+    lake, _ = _stored_histories(spark, feeds, "withdraw")
+    return withdraw.withdraw_delivery(lake, feeds, feed, month)

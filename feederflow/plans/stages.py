@@ -18,6 +18,9 @@ from feederflow.sinks.tables import Lakehouse
 from feederflow.sources.feeds import Feeds
 
 ENTITY_ORDER = ("circuit", "installed_der", "planned_der")
+#: What each history's files are laid out by. The DER key comes second so that DER without a feeder, or
+#: on one very large feeder, still spread over many files.
+LAYOUT = {"circuit": ["circuit_bk"], "installed_der": ["circuit_id", "der_bk"], "planned_der": ["circuit_id", "der_bk"]}
 
 
 def latest_ingest_time(feeds: Feeds):
@@ -33,7 +36,7 @@ def write_histories(lake: Lakehouse, histories: dict[str, DataFrame]) -> None:
     """Store backfilled histories, circuits first."""
     lake.bootstrap()
     for entity in ENTITY_ORDER:
-        lake.rewrite("silver", entity, histories[entity], sort_within=[ENTITIES[entity].key])
+        lake.start_history(entity, histories[entity], LAYOUT[entity])
 
 
 def read_histories(lake: Lakehouse) -> dict[str, DataFrame]:
@@ -55,14 +58,12 @@ def silver_build(lake: Lakehouse, feeds: Feeds, load_time) -> list[tuple[str, in
     }
     report = []
     for entity in ENTITY_ORDER:
-        spec = ENTITIES[entity]
-        before = lake.read("silver", entity)
-        rows_before = before.count()
-        nxt, _ = hist.scd2_apply(before, incoming[entity], spec, load_time)
-        lake.rewrite("silver", entity, nxt, sort_within=[spec.key])
-        stored = lake.read("silver", entity)
-        # A load only appends versions (closing one edits it), so the growth is what it added.
-        report.append((entity, stored.count() - rows_before, stored.where("is_current").count()))
+        versions = hist.versions_after(hist.compare_load(lake.read("silver", entity), incoming[entity], ENTITIES[entity]),
+                                       ENTITIES[entity], load_time)
+        lake.add_load(entity, versions, LAYOUT[entity])
+        now = lake.read("silver", entity).where("is_current")
+        # What a load adds begins at its load time and is current.
+        report.append((entity, *now.agg(F.count_if(F.col("effective_from") == F.lit(load_time)), F.count(F.lit(1))).first()))
     return report
 
 
@@ -82,7 +83,7 @@ def platinum_build(lake: Lakehouse, pipeline_version: str | None = None) -> list
     feeder = serving.feeder_summary(h["circuit"], h["installed_der"], h["planned_der"], pipeline_version)
     der = serving.der_by_feeder(h["installed_der"], h["planned_der"])
     lake.rewrite("platinum", "feeder", feeder, sort_within=["max_hosting_capacity_mw"])
-    lake.rewrite("platinum", "der_by_feeder", der, sort_within=["circuit_id"])
+    lake.rewrite("platinum", "der_by_feeder", der, sort_within=["circuit_id", "der_id"])
     return [("feeder", lake.read("platinum", "feeder").count()),
             ("der_by_feeder", lake.read("platinum", "der_by_feeder").count())]
 

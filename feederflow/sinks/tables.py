@@ -3,13 +3,19 @@
 A history is rewritten per load, and the new rows may be computed from the current ones, so
 every rewrite goes to a fresh folder and the table is pointed at it only after the write
 succeeded. Readers see either the old or the new version, never a half-written one.
+
+A history that loads are applied to is kept by load: each writes the versions it closed, for good, and
+all current ones. The history is a view of the closed versions of all loads and the current ones of the
+last, so what a load writes does not grow with the past.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -102,6 +108,45 @@ class Lakehouse:
         """Add columns (DDL text, e.g. ``feeder_name STRING``) in place; old rows read NULL."""
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({columns})")
 
+    # -------------------------------------------------------------- histories kept by load
+    def start_history(self, table: str, history: DataFrame, layout: Sequence[str]) -> None:
+        """Store a whole history anew."""
+        self._write_load(table, self._new_location("silver", table), 0, history, layout)
+
+    def add_load(self, table: str, versions: DataFrame, layout: Sequence[str]) -> None:
+        """Store what a load made of the current versions: those it closed and those current now.
+
+        The view moves on to the load only when all is written, so one that was stopped leaves the
+        history as it was, and is written over by the next.
+        """
+        found = re.search(r"parquet\.`([^`]+)` WHERE load <= (\d+)", self._view_text(table))
+        if found:
+            self._write_load(table, found[1], int(found[2]) + 1, versions, layout)
+        else:
+            self.start_history(table, self.read("silver", table).where("not is_current").unionByName(versions), layout)
+
+    def _view_text(self, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name('silver', table)}").where("col_name = 'View Text'").collect()
+        return rows[0]["data_type"] if rows else ""
+
+    def _write_load(self, table: str, folder: str, load: int, versions: DataFrame, layout: Sequence[str]) -> None:
+        schema = StructType.fromDDL(DECLARED["silver", table])
+        state = F.when(F.col("is_current"), "current").otherwise("closed")
+        (align_by_name(versions, schema).withColumn("state", state).repartitionByRange(*layout).sortWithinPartitions("state", *layout)
+         .write.mode("overwrite").partitionBy("state").parquet(f"{folder}/load={load}"))
+        self.create_layers()
+        try:
+            self.spark.read.parquet(f"{folder}/load={load}")
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return  # no version at all: the declared, empty table stays
+        if self.exists("silver", table) and not self._view_text(table):
+            self.spark.sql(f"DROP TABLE {self.name('silver', table)}")
+        columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('silver', table)} AS SELECT {columns} FROM parquet.`{folder}` "
+                       f"WHERE load <= {load} AND (state = 'closed' OR load = {load})")
+
     # -------------------------------------------------------------- writes
     def replace(self, layer: str, table: str, df: DataFrame) -> None:
         """Replace a table's rows and schema with ``df`` (which may read the table itself)."""
