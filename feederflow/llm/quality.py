@@ -151,6 +151,5 @@ def quality_verdicts(docs: DataFrame, **limits) -> DataFrame:
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns; see ``quality_verdicts``."""
-    shares = docs.select(*(c.alias(k) for k, c in _measures(docs).items()))
-    measured = docs.withColumns(_measures(docs) | {"__counts": text_counts(whole_text())})
-    return _judged(measured, stored(_references(shares), "references"), **limits).where("__quality.kept").select(docs.columns)
+    measured = stored(docs.withColumns(_measures(docs) | {"__counts": text_counts(whole_text())}), "quality")
+    return _judged(measured, stored(_references(measured), "references"), **limits).where("__quality.kept").select(docs.columns)
