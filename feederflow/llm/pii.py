@@ -3,7 +3,7 @@
 Emails, IP addresses, payment cards and phone numbers in full form are found by their form. The
 random field then looks at every other word with a digit or an at sign, and at words that repeat a
 name from an email address. Neighbouring words are linked, and so are distant words that repeat
-each other or share their last digits; both kinds of links favour labels that went together in
+each other or the last digits of each other; both kinds of links favour labels that went together in
 training. Messages passed along the links carry the label of a full mention to a partial one; each
 partial mention is also linked to the full ones that it repeats, however far away they are.
 """
@@ -84,29 +84,38 @@ class Graph:
         self.spans = [(s, e) for s, e, _ in words]
         self.features = np.array([features(w) for *_, w in words], float).reshape(len(words), -1)
         self.known = np.zeros(len(words), int)
+        numbers = [digits(w) for *_, w in words]
         at = 0
         for i, (s, e) in enumerate(self.spans):
             while at < len(mentions) and mentions[at][2] <= s:
                 at += 1
             if at < len(mentions) and mentions[at][0] < e:
                 self.known[i] = mentions[at][1] + 1
+                numbers[i] = digits(text[mentions[at][0]:e])
         self.chain = [(i - 1, i) for i in range(1, len(words)) if not text[self.spans[i - 1][1]:self.spans[i][0]].strip()]
         self.skip, last = [], {}
         full: dict[str, dict[int, int]] = {}
-        keyed = []
-        for i, (_, _, w) in enumerate(words):
-            number = digits(w)
-            keys = {number[-4:]} if len(number) >= 4 else set()
-            keyed.append(keys | {n.lower() for n in re.findall("[A-Za-z]{4,}", w.split("@")[0])})
-            for key in keyed[-1]:
-                if key in last and (last[key], i) not in self.chain[-1:]:
-                    self.skip.append((last[key], i))
+        named_by = [{n.lower() for n in re.findall("[A-Za-z]{4,}", w.split("@")[0])} for *_, w in words]
+        for i, (number, names) in enumerate(zip(numbers, named_by)):
+            for key in names | ({number[-4:]} if len(number) >= 4 else set()):
+                j = last.get(key)
+                alike = j is not None and (key in names or numbers[j].endswith(number) or number.endswith(numbers[j]))
+                if alike and (j, i) not in self.chain[-1:]:
+                    self.skip.append((j, i))
                 last[key] = i
-                if self.known[i]:
-                    full.setdefault(key, {}).setdefault(int(self.known[i]), i)
+            if kind := int(self.known[i]):
+                # The end of an address is no short form of it.
+                ends = range(len(number) - 3) if KINDS[kind - 1] in ("card", "phone") and len(number) < 20 else ()
+                for key in names.union(number[k:] for k in ends):
+                    full.setdefault(key, {}).setdefault(kind, i)
+        repeats = {i: found for i, names in enumerate(named_by) if not self.known[i]
+                   if (found := {k: j for key in (*sorted(names), numbers[i]) for k, j in full.get(key, {}).items()})}
         #: Links of partial mentions to the first full one of each kind that they repeat.
-        direct = {(min(i, j), max(i, j)) for i, keys in enumerate(keyed) if not self.known[i] for key in keys for j in full.get(key, {}).values()}
-        self.direct = sorted(direct.difference(self.chain, self.skip))
+        self.direct = sorted({(min(i, j), max(i, j)) for i, found in repeats.items() for j in found.values()}.difference(self.chain, self.skip))
+        #: The labels to learn: a partial mention has that of the full one it repeats.
+        self.taught = self.known.copy()
+        for i, found in repeats.items():
+            self.taught[i] = min(found)
 
 
 class SkipChain:
@@ -117,7 +126,8 @@ class SkipChain:
 
     @classmethod
     def train(cls, graphs: list[Graph], epochs: int = 300, rate: float = 0.5, hidden: float = 0.5, seed: int = 1) -> SkipChain:
-        """Learns from full mentions, each word given its neighbours' labels (pseudo-likelihood).
+        """Learns from full mentions and the partial ones that repeat them, each word given the labels
+        of those it is linked to (pseudo-likelihood). All other numbers are examples of no personal data.
 
         The features of a random half of the words are hidden in each step, so that the links learn
         to carry what a word alone does not show.
@@ -127,8 +137,9 @@ class SkipChain:
         starts = np.cumsum([0, *(len(g.known) for g in graphs)])
         if not starts[-1]:
             return cls(node, chain, skip)
-        x, y = np.concatenate([g.features for g in graphs if len(g.known)]), np.concatenate([g.known for g in graphs])
-        links = [np.array([(a + s, b + s) for g, s in zip(graphs, starts) for a, b in getattr(g, of)], int).reshape(-1, 2) for of in ("chain", "skip")]
+        x, y = np.concatenate([g.features for g in graphs if len(g.known)]), np.concatenate([g.taught for g in graphs])
+        links = [np.array([(a + s, b + s) for g, s in zip(graphs, starts) for a, b in pairs(g)], int).reshape(-1, 2)
+                 for pairs in (lambda g: g.chain, lambda g: g.skip + g.direct)]
         one = np.eye(LABELS)
         truth, random = one[y], np.random.default_rng(seed)
         for _ in range(epochs):

@@ -1,7 +1,7 @@
 """Credentials in texts, judged by how widely their values are owned across the corpus.
 
-A value that many owners have is an example copied from some manual; one that a single owner has
-looks live. Candidates are hashed, counted by distinct repositories and owners, and the counts go
+A value that many owners or very many repositories have is an example copied from some manual; one
+that a single owner has in a few places looks live. Candidates are hashed, counted by distinct repositories and owners, and the counts go
 back to the places where the values stand.
 """
 
@@ -79,12 +79,12 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 max_owners: int = 2, min_entropy: float = 3.0) -> DataFrame:
+                 max_owners: int = 2, max_repositories: int = 100, min_entropy: float = 3.0) -> DataFrame:
     """``doc_id``, ``text_key`` and ``secrets`` for each row of ``docs`` with a text, in order of place.
 
     A secret has a kind, a start and an end in characters, the numbers of distinct ``owners`` and
     ``repositories`` that hold its value anywhere in the corpus, and ``live``: at most
-    ``max_owners`` own it. Values of the fixed forms (assignments, access keys, long hexadecimal
+    ``max_owners`` own it, in at most ``max_repositories``. Values of the fixed forms (assignments, access keys, long hexadecimal
     runs) are always listed. Any other long word of letters and digits is listed as a ``key`` only
     if it is live.
 
@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     scanned = stored(scan_documents(docs, owner, repository, min_entropy), "secrets")
     each = scanned.where(F.size("found") > 0).select("doc_id", "text_key", "owner", "repository", F.inline("found"))
     counts = ownership(each)
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = (each.drop("owner", "repository").distinct().join(counts, "value").withColumn("live", live)
               .where(live | (F.col("kind") != "key")))
     spans = judged.groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).agg(

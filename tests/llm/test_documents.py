@@ -83,6 +83,28 @@ def test_secrets_are_judged_by_their_owners(documents):
     assert secrets.mask_secrets(documents(ODD)).count() == len(ODD) and secrets.find_secrets(documents([])).count() == 0
 
 
+def test_a_value_copied_all_over_one_source_is_no_live_secret(documents):
+    rows = [(i, "set password=example-pass1 first", "en", "s0") for i in range(101)] + [(i, "set password=own-pass-77 first", "en", "s0") for i in range(200, 203)]
+    found = by_id(secrets.find_secrets(documents(rows)))
+    assert {(s["repositories"], s["live"]) for r in found.values() for s in r["secrets"]} == {(101, False), (3, True)}
+
+
+def test_trained_field_finds_the_short_forms_of_numbers(documents):
+    random.seed(10)
+
+    def letter():
+        area, mid, end, other = (random.randint(200, 999), random.randint(200, 999), random.randint(1000, 9999), random.randint(1000, 9999))
+        short = f"{mid}-{end}"
+        return f"Call +1 ({area}) {mid}-{end} for order {random.randint(200, 999)}-{other} or in {random.randint(1950, 2030)} . Later ask {short} again", short
+
+    letters = [letter() for _ in range(400)]
+    model = pii.train_field(documents([t for t, _ in letters[:200]]))
+    found = by_id(pii.find_personal_data(documents([t for t, _ in letters[200:]]), model))
+    linked = [[t[s["start"]:s["end"]] for s in found[i]["personal"] if s["kind"] == "linked_phone"] for i, (t, _) in enumerate(letters[200:])]
+    hits = sum(short in spans for spans, (_, short) in zip(linked, letters[200:]))
+    assert hits >= 190 and hits >= 0.95 * sum(map(len, linked))
+
+
 def test_personal_data(documents):
     text = "Write to a.b@mail.example.com or call +1 (582) 555-9616; card 4111 1111 1111 1111, host 10.0.0.7, not 300.1.1.1"
     assert [(text[s:e], pii.KINDS[k]) for s, k, e in pii.full_mentions(text)] == [
