@@ -80,7 +80,10 @@ class Graph:
         words = [(*m.span(), m[0]) for m in TOKEN.finditer(text)]
         if names:
             named = re.compile(r"(?<![^\W_])(?:" + "|".join(sorted(names)) + r")(?![^\W_])", re.I)
-            words = sorted({*words, *((*m.span(), m[0]) for m in named.finditer(text) if not any(s <= m.start() < e for s, _, e in mentions))})
+            found = [(*m.span(), m[0]) for m in named.finditer(text) if not any(s <= m.start() < e for s, _, e in mentions)]
+            # A name that the text also writes in small letters is an ordinary word.
+            plain = {w for *_, w in found if w.islower()}
+            words = sorted({*words, *(x for x in found if x[2].lower() not in plain)})
         self.spans = [(s, e) for s, e, _ in words]
         self.features = np.array([features(w) for *_, w in words], float).reshape(len(words), -1)
         self.known = np.zeros(len(words), int)

@@ -125,6 +125,12 @@ def test_far_repeats_of_a_number_get_the_label_of_its_full_mention():
     assert [(text[s:e], pii.KINDS[k]) for s, k, e in found] == [("555-9616", "phone")] * 60
 
 
+def test_ordinary_words_in_an_address_are_no_names():
+    text = "That is it. Mail that.smith@mail.example.com and say that Smith wrote."
+    graph = pii.Graph(text, pii.full_mentions(text))
+    assert [text[a:b] for a, b in graph.spans] == ["that.smith@mail.example.com", "Smith"]
+
+
 def test_field_learns_from_the_whole_text(documents):
     text = "\n".join(f"see 555-{1000 + i % 100} here" for i in range(400))
     lines = documents([text, "a 1\nb 2"]).orderBy("doc_id").select(pii.fragments(F.col("text")).alias("x")).collect()
