@@ -59,6 +59,16 @@ def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
     return reduce(and_, (left[n].eqNullSafe(right[n]) for n in names))
 
 
+def key_map(rows: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each hash in the column ``key`` of ``rows``, at its remainder by ``bits``; 32 to a number."""
+    place = F.pmod(F.col("key"), F.lit(bits))
+    words = rows.select(place.alias("p")).groupBy(F.floor(F.col("p") / 32).alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(p % 32 as int))")).alias("b")).toArrow()
+    table = np.zeros(bits // 32, np.uint32)
+    table[words.column("w").to_numpy()] = words.column("b").to_numpy().astype(np.uint32)
+    return table
+
+
 def among(key: Column, rows: DataFrame, bits: int = 1 << 24) -> Column:
     """Whether the hash ``key`` of a row may be in the column ``key`` of ``rows``: true for all that
     are, and for few others.
@@ -66,11 +76,7 @@ def among(key: Column, rows: DataFrame, bits: int = 1 << 24) -> Column:
     The keys are known by one bit each of a map of fixed size, so that rows can be passed over where
     they are read. A map that fills up passes over fewer of them.
     """
-    place = F.pmod(F.col("key"), F.lit(bits))
-    words = rows.select(place.alias("p")).groupBy(F.floor(F.col("p") / 32).alias("w")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 32 as int))")).alias("b")).toArrow()
-    table = np.zeros(bits // 32, np.uint32)
-    table[words.column("w").to_numpy()] = words.column("b").to_numpy().astype(np.uint32)
+    table = key_map(rows, bits)
 
     def known(keys: pa.Array) -> pa.Array:
         p = keys.to_numpy(zero_copy_only=False) % bits

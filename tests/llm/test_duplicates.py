@@ -93,11 +93,14 @@ def test_corpus_keeps_one_of_two_documents_that_differ_in_one_passage(documents,
     assert [r["doc_id"] for r in kept.collect()] == [0]
 
 
-def test_repeated_passages_equal_brute_force(documents):
+@pytest.mark.parametrize("group", [passages.GROUP, 2])
+def test_repeated_passages_equal_brute_force(documents, group):
     random.seed(4)
-    pieces = ["".join(random.choices("abcdé 日", k=random.randint(20, 90))) for _ in range(12)]
-    texts = [None, "", "short"] + ["".join(random.choices(pieces, k=random.randint(1, 5))) + random.choice("xyz") for _ in range(60)] + ["ab " * 60, "b ab" + "ab " * 40]
-    found = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in passages.remove_repeats(documents(texts)).collect()}
+    pieces = ["".join(random.choices("abcdé 日\0", k=random.randint(20, 90))) for _ in range(12)]
+    pieces += ["".join(random.choices("abcdefgh ", k=1500)) for _ in range(2)]
+    texts = [None, "", "short"] + ["".join(random.choices(pieces, k=random.randint(1, 5))) + random.choice("xyz") for _ in range(60)]
+    texts += ["ab " * 60, "b ab" + "ab " * 40, *texts[10:16], *(t[:700] + "!" + t[700:] for t in texts[10:20])]
+    found = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in passages.remove_repeats(documents(texts), group).collect()}
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
