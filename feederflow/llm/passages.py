@@ -313,15 +313,16 @@ def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
     parts = {r["part"]: bytes(r["bits"]) for r in _seen(docs, firsts).repartition("part").mapInArrow(_twice, "part int, bits binary").toLocalIterator()}
     bits = b"".join(parts.get(i, bytes(SLOTS // PARTS // 8)) for i in range(PARTS))
     around = stored(_surroundings(docs, firsts, bits), "surroundings")
-    many = stored(around.groupBy("gram").count().where(F.col("count") > group).select("gram"), "frequent-anchors")
+    # A few other anchors may count as frequent too, with the same result.
+    frequent = among(F.col("gram"), around.groupBy(F.col("gram").alias("key")).count().where(F.col("count") > group))
 
     def distinct(rows: DataFrame) -> DataFrame:
         return rows.groupBy("gram", "around_key", "around", "left").agg(
             F.min("doc_id").cast("long").alias("low"), F.max("doc_id").cast("long").alias("high"))
 
-    few = distinct(around.join(many, "gram", "left_anti").repartition("gram")).sortWithinPartitions("gram")
+    few = distinct(around.where(~frequent).repartition("gram")).sortWithinPartitions("gram")
     holders = few.mapInArrow(_holders, "gram long, around_key long, size int, low long, first int, last int").unionByName(
-        _holders_by_string(distinct(around.join(many, "gram", "left_semi"))))
+        _holders_by_string(distinct(around.where(frequent))))
     met = around.select("doc_id", "text_key", "at", "gram", "around_key").join(holders, ["gram", "around_key"])
     # A later document loses all of the surroundings. The first one loses the strings that others had
     # before it; as these overlap, they make one span.

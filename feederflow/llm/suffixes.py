@@ -42,16 +42,23 @@ def lyndon_groups(text: str, before: list[int]) -> tuple[list[int], list[int]]:
     now = len(characters) - 1
     end = above[now] = -1
     while now != end:
-        times: dict[int, int] = {}
-        for s in members[now]:
-            if (p := before[s]) >= 0:
-                times[p] = times.get(p, 0) + 1
-        moved: dict[tuple[int, int], list[int]] = {}
-        for p, t in times.items():
-            moved.setdefault((-t, group[p]), []).append(p)
+        if len(members[now]) == 1:
+            p = before[next(iter(members[now]))]
+            moves = [(-1, group[p], [p])] if p >= 0 else []
+        else:
+            times: dict[int, int] = {}
+            for s in members[now]:
+                if (p := before[s]) >= 0:
+                    times[p] = times.get(p, 0) + 1
+            moved: dict[tuple[int, int], list[int]] = {}
+            for p, t in times.items():
+                moved.setdefault((-t, group[p]), []).append(p)
+            moves = [(*k, moved[k]) for k in sorted(moved)]
         # A word that goes on with more of this group's words is greater, so it is put higher.
-        for t, old in sorted(moved):
-            some, new, up = moved[t, old], len(members), above[old]
+        for _, old, some in moves:
+            if len(some) == len(members[old]):  # nothing stays below
+                continue
+            new, up = len(members), above[old]
             members[old].difference_update(some)
             members.append(set(some))
             below.append(old)
