@@ -39,7 +39,7 @@ FIRSTS = 1 << 26
 SLOTS, PARTS = 1 << 27, 1024
 #: Characters whose suffixes are sorted together.
 SORTED = 1 << 16
-#: Anchors with more surroundings than this have their strings compared as rows of their own.
+#: Anchors that occur more often than this have their strings compared as rows of their own.
 GROUP = 10_000
 
 
@@ -287,7 +287,7 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _holders_by_string(distinct: DataFrame) -> DataFrame:
-    """The same for anchors with very many surroundings: each string is a row, and the smallest document
+    """The same for anchors that occur very often: each string is a row, and the smallest document
     of each is found by grouping."""
     size = F.length("around")
     strings = distinct.select("gram", "around_key", "low", F.posexplode(F.transform(
@@ -301,8 +301,8 @@ def _holders_by_string(distinct: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
     """``doc_id``, ``text_key`` and ``found``: the spans (start, end) in bytes, overlapping ones among
-    them, of ``docs`` (doc_id, text, text_key) that a smaller doc_id holds too. Anchors with more than
-    ``group`` surroundings are spread over tasks."""
+    them, of ``docs`` (doc_id, text, text_key) that a smaller doc_id holds too. Anchors that occur more than
+    ``group`` times are spread over tasks."""
     docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     key = [docs.schema["doc_id"], docs.schema["text_key"]]
     cut = stored(docs.mapInArrow(_pieces, T.StructType([*key, *T._parse_datatype_string("start int, end int, piece long").fields])), "pieces")
@@ -322,7 +322,7 @@ def repeated_spans(docs: DataFrame, group: int = GROUP) -> DataFrame:
 
     few = distinct(around.where(~frequent).repartition("gram")).sortWithinPartitions("gram")
     holders = few.mapInArrow(_holders, "gram long, around_key long, size int, low long, first int, last int").unionByName(
-        _holders_by_string(distinct(around.where(frequent))))
+        _holders_by_string(stored(distinct(around.where(frequent)), "frequent-surroundings")))
     met = around.select("doc_id", "text_key", "at", "gram", "around_key").join(holders, ["gram", "around_key"])
     # A later document loses all of the surroundings. The first one loses the strings that others had
     # before it; as these overlap, they make one span.
@@ -353,8 +353,8 @@ def remove_repeats(docs: DataFrame, group: int = GROUP) -> DataFrame:
 
     Missing and empty texts, and texts of fewer bytes, stay as they are. Rows with equal ids don't
     count as earlier for one another, and rows without an id lose nothing and count for nobody. An
-    empty table gives an empty result. Other columns are ignored. Anchors with more than ``group`` different
-    surroundings are spread over tasks; the result is the same.
+    empty table gives an empty result. Other columns are ignored. Anchors that occur more than ``group`` times
+    are spread over tasks; the result is the same.
     """
     docs = docs.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
     spans = stored(repeated_spans(docs, group), "repeats")
