@@ -111,6 +111,20 @@ def test_repeated_passages_equal_brute_force(documents, group):
         seen |= own
 
 
+@pytest.mark.parametrize("group", [passages.GROUP, 2])
+def test_passages_that_differ_in_capitals_are_not_repeats(documents, group):
+    random.seed(5)
+    base = ["".join(random.choices("abcdefgh ", k=200)) for _ in range(4)]
+    texts = base + [t.upper() for t in base] + [t[:80] + t[80:120].upper() + t[120:] for t in base] + [t[:97].upper() + t[97:] for t in base]
+    found = {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in passages.remove_repeats(documents(texts), group).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        own = {p: text[p:p + 50] for p in range(len(text) - 49)}
+        gone = {p + k for p, s in own.items() if s in seen for k in range(50)}
+        assert found[i] == (len(gone), "".join(c for p, c in enumerate(text) if p not in gone).encode()), i
+        seen.update(own.values())
+
+
 def test_empty_tables(documents):
     assert similar.similar_documents(documents([])).count() == 0
     assert passages.remove_repeats(documents([])).count() == 0
