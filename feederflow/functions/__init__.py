@@ -7,8 +7,10 @@ from feederflow.functions.cleaning import (
     normalize_date,
     normalize_number,
     null_as_zero_sum,
+    partial_sum,
     rounded_ratio_pct,
     rounded_sum,
+    rounded_sum_of_parts,
     row_fingerprint,
     technology_mix,
 )
@@ -20,8 +22,10 @@ __all__ = [
     "normalize_date",
     "normalize_number",
     "null_as_zero_sum",
+    "partial_sum",
     "rounded_ratio_pct",
     "rounded_sum",
+    "rounded_sum_of_parts",
     "row_fingerprint",
     "technology_mix",
 ]

@@ -97,15 +97,31 @@ def null_as_zero_sum(*cols: str | Column) -> Column:
     return total
 
 
+def _rounded_total(exact: Column, values: Column, places: int) -> Column:
+    total = F.when(F.count(exact) == F.count(values), F.round(F.try_sum(exact), places).cast("double"))
+    return F.coalesce(total, F.round(F.sum(values.cast("double")), places))
+
+
 def rounded_sum(c: str | Column, places: int) -> Column:
     """Aggregate: exact decimal sum rounded half-up, as double; NULL when every value is NULL.
 
     Summing as decimal makes the result independent of row order. If a value or the total is too
     large for that, the sum is that of the doubles.
     """
+    return _rounded_total(_col(c).try_cast("decimal(38,12)"), _col(c), places)
+
+
+def partial_sum(c: str | Column) -> Column:
+    """Aggregate: the unrounded sum of some of the values, ``exact`` where decimals hold it and as
+    ``double``, for ``rounded_sum_of_parts``."""
     exact = _col(c).try_cast("decimal(38,12)")
-    total = F.when(F.count(exact) == F.count(_col(c)), F.round(F.try_sum(exact), places).cast("double"))
-    return F.coalesce(total, F.round(F.sum(_col(c).cast("double")), places))
+    return F.struct(F.when(F.count(exact) == F.count(_col(c)), F.try_sum(exact)).alias("exact"),
+                    F.sum(_col(c).cast("double")).alias("double"))
+
+
+def rounded_sum_of_parts(c: str | Column, places: int) -> Column:
+    """Aggregate: what ``rounded_sum`` gives for all values whose partial sums these are."""
+    return _rounded_total(_col(c)["exact"], _col(c)["double"], places)
 
 
 def rounded_ratio_pct(part: str | Column, whole: str | Column, places: int) -> Column:

@@ -120,3 +120,22 @@ def test_absent_key_stays_current(spark):
 def test_landing_columns_are_the_last_four():
     for spec in FEEDS.values():
         assert spec.raw_columns[-4:] == LANDING_COLUMNS
+
+
+def test_segments_current_over_the_same_loads_are_carried_as_few_rows(spark):
+    def feed(name, rows=()):
+        columns = FEEDS[name].columns + LANDING_COLUMNS
+        schema = ", ".join(f"`{c}` {'timestamp' if c == '_ingested_at' else 'string'}" for c in columns)
+        return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], schema)
+
+    def segment(n, month, length):
+        return {"Circuits_Phase3_CIRCUIT": "f", "NYHCPV_csv_NSECTION": str(n), "Shape_Length": length, "_source_file": "a", "_batch_id": "b",
+                "_ingested_at": dt.datetime(2025, month, 5, tzinfo=dt.timezone.utc)}
+
+    rows = [segment(n, 1, "0.0004") for n in range(200)] + [segment(0, m, "1") for m in range(2, 13)]
+    feeds = Feeds(**{n: feed(n, rows if n == "u1_circuits" else ()) for n in FEEDS}, der_type_map=None)
+    calendar = hist.load_calendar(feeds)
+    assert hist.segments_by_span(feeds, calendar).count() <= hist.FEEDER_PARTS + 12
+    found = hist.circuits_by_load(feeds, calendar).select(hist.LOAD_NO, "segment_count", "shape_length").collect()
+    # Lengths are rounded once, at the end: 200 times 0.0004, then 199 times and 1.
+    assert sorted(map(tuple, found)) == [(1, 200, 0.08), *((n, 200, 1.08) for n in range(2, 13))]
