@@ -282,9 +282,11 @@ def current_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
 def circuit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circuits inserted, updated or deleted by the last monthly load."""
     feeds = _feeds(spark, data_dir)
-    before, incoming, t = _last_load(feeds)
-    after = hist.replay_circuit_history(feeds)
-    return change_feed(hist.current_state(before), hist.current_state(after), "circuit_bk")
+    history = hist.replay_circuit_history(feeds)
+    # One row per calendar month: small enough to bring to the Spark driver.
+    times = [r["load_time"] for r in hist.load_calendar(feeds).orderBy(hist.LOAD_NO).select("load_time").collect()]
+    before = hist.state_as_of(history, times[-2] if len(times) > 1 else None)
+    return change_feed(before, hist.current_state(history), "circuit_bk")
 
 
 def circuit_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
