@@ -18,7 +18,7 @@ _ROW = "_row"
 
 def order_struct(df: DataFrame, source_columns: Sequence[str]) -> F.Column:
     """Struct whose ordering is the row preference; rest of the row rides along behind it."""
-    head = ["_ingested_at", "_source_file", *source_columns]
+    head = [c for c in ("_ingested_at", "_source_file", *source_columns) if c in df.columns]
     rest = [c for c in df.columns if c not in head]
     return F.struct(*[F.col(c) for c in head + rest])
 
@@ -31,6 +31,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], source_columns: Sequence[
     group. Output keeps the input's columns, then the extra grouping columns.
     """
     cols = [c for c in df.columns if c not in extra_group]
-    picked = (df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *extra_group)
-              .agg(F.max(order_struct(df.select(*cols), source_columns)).alias(_ROW)))
-    return picked.select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols], *extra_group)
+    # All rows of a group have the same key, so it is no part of the order and is kept only once.
+    compared = df.select(*[c for c in cols if c not in keys])
+    picked = df.groupBy(*keys, *extra_group).agg(F.max(order_struct(compared, source_columns)).alias(_ROW))
+    return picked.select(*[F.col(c if c in keys else f"{_ROW}.{c}").alias(c) for c in cols], *extra_group)

@@ -18,17 +18,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feederflow.functions import fingerprint_of
-from feederflow.model import ENTITIES, FEED_NAMES, EntitySpec
+from feederflow.model import DER_FEEDS, ENTITIES, FEED_NAMES, FEEDS, EntitySpec
 from feederflow.operators import conform as cf
 from feederflow.operators.joins import left_join_spreading_nulls
 from feederflow.sources.feeds import Feeds
 
 LOAD_MONTH = "_load_month"
 LOAD_NO = "_load_no"
+LOAD_PART = "_load_part"
 #: Parts into which the segments of each feeder are divided.
 FEEDER_PARTS = 8
 
@@ -69,29 +70,36 @@ def _attach_load(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(F.broadcast(calendar), LOAD_MONTH, "inner")
 
 
-def _monthly_winners(feeds: Feeds, feed: str, calendar: DataFrame) -> DataFrame:
-    """Per natural key and load month, the latest row delivered in that month."""
-    winners = cf.dedup_feed(_with_month(feeds.feed(feed)), feed, extra_group=[LOAD_MONTH])
-    return _attach_load(winners, calendar)
+def _monthly_winners(feeds: Feeds, feed: str, part: Column | None = None) -> DataFrame:
+    """Per natural key and load month, the latest row delivered in that month.
+
+    All rows of an id lie together, or those of each ``part`` of it, sorted by key and month. What
+    follows a key over the loads then needs no further shuffle or sort. The number of partitions is
+    fixed: merged by their compressed size, they would be too large to be sorted in memory.
+    """
+    rows, spec = feeds.feed(feed), FEEDS[feed]
+    parts = [] if part is None else [LOAD_PART]
+    if part is not None:
+        rows = rows.withColumn(LOAD_PART, part)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = rows.repartition(n, spec.id_column, *parts)
+    return cf.dedup_feed(_with_month(together), feed, extra_group=[*parts, LOAD_MONTH])
 
 
 # ---------------------------------------------------------------- versions from load sequences
 
-def versions_from_loads(rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    """History versions from one conformed row per key and load (with load number and time).
+def opened_by_loads(rows: DataFrame, spec: EntitySpec, by_load: WindowSpec) -> DataFrame:
+    """The rows that open a version, with its history columns, from one conformed row per key and load.
 
     A row opens a version when its tracked values differ from the key's previous load; each
-    version ends where the key's next version begins.
+    version ends where the key's next version begins. ``by_load`` has each key's rows in load order.
     """
-    key = spec.key
-    by_load = Window.partitionBy(key).orderBy(LOAD_NO)
     hashed = rows.withColumn("row_hash", fingerprint_of(rows, spec.tracked))
     opened = (hashed.withColumn("_prev_hash", F.lag("row_hash").over(by_load))
               .where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("row_hash"))))
     return (opened.withColumn("effective_from", F.col("load_time"))
             .withColumn("effective_to", F.lead("load_time").over(by_load))
-            .withColumn("is_current", F.col("effective_to").isNull())
-            .select(*spec.history_columns))
+            .withColumn("is_current", F.col("effective_to").isNull()))
 
 
 # ---------------------------------------------------------------- per-load conformed rows
@@ -104,13 +112,12 @@ def segments_by_span(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     Each feeder's segments lie together in ``FEEDER_PARTS`` parts, which also divides a very large
     feeder; there is one row per part and span.
     """
-    winners = _monthly_winners(feeds, "u1_circuits", calendar).withColumns({
-        "_load_section": F.col("NYHCPV_csv_NSECTION"), "_load_count": F.col("n_loads"),
-        "_load_part": F.pmod(F.xxhash64("NYHCPV_csv_NSECTION"), F.lit(FEEDER_PARTS))}).drop(LOAD_MONTH)
-    typed = cf.conform_columns(winners, "u1_circuits").repartition("circuit_id", "_load_part")
-    seg_key = Window.partitionBy("circuit_id", "_load_part", "_load_section").orderBy(LOAD_NO)
-    spans = typed.withColumn("_load_last", F.coalesce(F.lead(LOAD_NO).over(seg_key) - 1, "_load_count"))
-    return cf.segment_rollup(spans, extra_group=["_load_part", LOAD_NO, "_load_last"], partial=True)
+    section = FEEDS["u1_circuits"].keys[1]
+    winners = _monthly_winners(feeds, "u1_circuits", F.pmod(F.xxhash64(section), F.lit(FEEDER_PARTS)))
+    typed = _attach_load(cf.conform_columns(winners.withColumn("_load_section", F.col(section)), "u1_circuits"), calendar)
+    seg_key = Window.partitionBy("circuit_id", "_load_section", LOAD_PART).orderBy(LOAD_MONTH)
+    spans = typed.withColumn("_load_last", F.coalesce(F.lead(LOAD_NO).over(seg_key) - 1, "n_loads"))
+    return cf.segment_rollup(spans, extra_group=[LOAD_PART, LOAD_NO, "_load_last"], partial=True)
 
 
 def circuits_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
@@ -121,8 +128,7 @@ def circuits_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     """
     carried = segments_by_span(feeds, calendar).withColumn(LOAD_NO, F.explode(F.sequence(LOAD_NO, "_load_last")))
     u1 = cf.segment_rollup(carried, extra_group=[LOAD_NO])
-    u2 = cf.whole_feeders(_monthly_winners(feeds, "u2_circuits", calendar).select(
-        *feeds.u2_circuits.columns, LOAD_NO), "u2_circuits")
+    u2 = _attach_load(cf.whole_feeders(_monthly_winners(feeds, "u2_circuits"), "u2_circuits"), calendar).select(*u1.columns)
     both = cf.with_circuit_key(u1.unionByName(u2), extra=[LOAD_NO])
     return both.join(F.broadcast(calendar.select(LOAD_NO, "load_time")), LOAD_NO)
 
@@ -136,42 +142,22 @@ def circuit_first_loads(feeds: Feeds) -> DataFrame:
     return u1.unionByName(u2)
 
 
-def _der_by_load(feeds: Feeds, calendar: DataFrame, u1_feed: str, u2_feed: str, mapper1, mapper2,
-                 spec: EntitySpec) -> DataFrame:
-    """Conformed DER rows per key and load month, flagged against circuits known at that load."""
-    extra = [LOAD_MONTH, LOAD_NO, "load_time"]
-    u1 = mapper1(_monthly_winners(feeds, u1_feed, calendar))
-    u2 = mapper2(_monthly_winners(feeds, u2_feed, calendar))
-    typed = cf.crosswalk_lookup(u1.unionByName(u2), feeds.der_type_map)
-    first = circuit_first_loads(feeds)
-    flagged = (left_join_spreading_nulls(typed, first, ["source_utility", "circuit_id"])
-               .withColumn("has_valid_circuit_link",
-                           F.coalesce(F.col("_first_month") <= F.col(LOAD_MONTH), F.lit(False)))
-               .drop("_first_month"))
-    return flagged.withColumn("der_bk", cf.business_key("source_utility", "der_id")).select(
-        *spec.columns, *extra)
-
+def der_versions(feeds: Feeds, calendar: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Versions of one kind of DER over all loads, flagged against the circuits known when they began.
 
-def installed_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
-    return _der_by_load(feeds, calendar, "u1_installed_der", "u2_installed_der",
-                        _keep_load("u1_installed_der"), _keep_load("u2_installed_der"),
-                        ENTITIES["installed_der"])
-
-
-def planned_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
-    return _der_by_load(feeds, calendar, "u1_planned_der", "u2_planned_der",
-                        _keep_load("u1_planned_der"), _keep_load("u2_planned_der"),
-                        ENTITIES["planned_der"])
+    No version depends on its flag, so only the versions are sent to the circuits, not every load's rows.
+    """
+    by_load = Window.partitionBy("der_id").orderBy(LOAD_MONTH)
 
+    def versions(feed: str) -> DataFrame:
+        rows = _attach_load(cf.conform_columns(_monthly_winners(feeds, feed), feed), calendar)
+        return opened_by_loads(cf.crosswalk_lookup(rows, feeds.der_type_map), spec, by_load)
 
-def _keep_load(feed: str):
-    def mapped(df: DataFrame) -> DataFrame:
-        carried = df.select(*[c for c in df.columns if c not in (LOAD_MONTH, LOAD_NO, "load_time", "n_loads")],
-                            F.col(LOAD_MONTH).alias("_load_m"), F.col(LOAD_NO).alias("_load_n"),
-                            F.col("load_time").alias("_load_t"))
-        out = cf.conform_columns(carried, feed)
-        return out.withColumnsRenamed({"_load_m": LOAD_MONTH, "_load_n": LOAD_NO, "_load_t": "load_time"})
-    return mapped
+    u1, u2 = (versions(n) for n in DER_FEEDS if FEEDS[n].entity == spec.name)
+    flagged = left_join_spreading_nulls(u1.unionByName(u2), circuit_first_loads(feeds), ["source_utility", "circuit_id"])
+    return flagged.withColumns({
+        "has_valid_circuit_link": F.coalesce(F.col("_first_month") <= F.col(LOAD_MONTH), F.lit(False)),
+        "der_bk": cf.business_key("source_utility", "der_id")}).select(*spec.history_columns)
 
 
 # ---------------------------------------------------------------- monthly replay
@@ -179,19 +165,21 @@ def _keep_load(feed: str):
 def replay_circuit_history(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
     """Circuit history after every monthly load, built in one plan."""
     calendar = load_calendar(feeds) if calendar is None else calendar
-    return versions_from_loads(circuits_by_load(feeds, calendar), ENTITIES["circuit"])
+    spec = ENTITIES["circuit"]
+    by_load = Window.partitionBy(spec.key).orderBy(LOAD_NO)
+    return opened_by_loads(circuits_by_load(feeds, calendar), spec, by_load).select(*spec.history_columns)
 
 
 def replay_installed_history(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
     """Installed DER history after every monthly load, built in one plan."""
     calendar = load_calendar(feeds) if calendar is None else calendar
-    return versions_from_loads(installed_by_load(feeds, calendar), ENTITIES["installed_der"])
+    return der_versions(feeds, calendar, ENTITIES["installed_der"])
 
 
 def replay_planned_history(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
     """Planned DER history after every monthly load, built in one plan."""
     calendar = load_calendar(feeds) if calendar is None else calendar
-    return versions_from_loads(planned_by_load(feeds, calendar), ENTITIES["planned_der"])
+    return der_versions(feeds, calendar, ENTITIES["planned_der"])
 
 
 def replay_history(feeds: Feeds, entity: str, calendar: DataFrame | None = None) -> DataFrame:
