@@ -16,6 +16,7 @@ import json
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -72,7 +73,7 @@ class Encoder:
 
     Words of over ``LONG`` characters are not remembered, which bounds the bytes as well."""
 
-    def __init__(self, vocabulary: dict, memory: int = 1 << 17):
+    def __init__(self, vocabulary: dict, memory: int = 1 << 16):
         model = vocabulary["model"]
         suffix = model.get("end_of_word_suffix") or ""
         ids: dict[str, int] = model["vocab"]
@@ -91,7 +92,7 @@ class Encoder:
             self.parts.setdefault(ids[left + right], (rank, ids[left], ids[right]))
         self.automaton = ahocorasick.Automaton()
         for t, i in by_string.items():
-            self.automaton.add_word(t, (len(t), i))
+            self.automaton.add_word(t, (len(t) - 1, i))
         self.automaton.make_automaton()
         self.bytes = byte_characters()
         self.memory = memory
@@ -127,37 +128,41 @@ class Encoder:
 
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of one piece of a word, written in byte characters and closed by ``END``."""
-        longest: dict[int, int] = {}
-        size: dict[int, int] = {}
-        for end, (n, token) in self.automaton.iter(piece):
-            start = end - n + 1
-            if n > size.get(start, 0):
-                size[start], longest[start] = n, token
+        n = len(piece)
+        longest: list[int | None] = [None] * (n + 1)
+        for end, (before, token) in self.automaton.iter(piece):
+            longest[end - before] = token  # matches come by their ends, so the last is the longest
+        lengths, shorter, pairs, compatible = self.lengths, self.shorter, self.pairs, self.compatible
         out: list[int] = []
         given_up: set[int] = set()
-        at, n, token = 0, len(piece), longest.get(0)
+        at, last, token = 0, None, longest[0]
         while at < n:
-            while token is not None and (at + self.lengths[token] in given_up or out and not self.compatible(out[-1], token)):
-                token = self.shorter[token]
+            while token is not None:
+                if not given_up or at + lengths[token] not in given_up:
+                    if last is None or ((fits := pairs.get((last, token))) is None and compatible(last, token)) or fits:
+                        break
+                token = shorter[token]
             if token is not None:
                 out.append(token)
-                at += self.lengths[token]
-                token = longest.get(at)
+                at += lengths[token]
+                last, token = token, longest[at]
             else:
                 given_up.add(at)
-                last = out.pop()
-                at -= self.lengths[last]
-                token = self.shorter[last]
+                gone = out.pop()
+                at -= lengths[gone]
+                last, token = out[-1] if out else None, shorter[gone]
         return out
 
     def encode_word(self, word: str) -> bytes:
         """The tokens of a run of characters between white space, as 32-bit integers."""
-        plain = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+        ascii_only = word.isascii()
+        lower = word.lower() if ascii_only else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         found = []
-        for piece in PIECES.findall(plain):
+        for piece in [lower] if ascii_only and lower.isalpha() else PIECES.findall(lower):
             if (known := self.pieces[piece]) is None:
-                spelled = "".join([self.bytes[b] for b in piece.encode()]) + END
-                known = np.array(self.encode_piece(spelled), np.int32).tobytes()
+                plain = piece.isascii() and piece.isprintable()  # each byte stands for itself
+                spelled = piece if plain else "".join([self.bytes[b] for b in piece.encode()])
+                known = array("i", self.encode_piece(spelled + END)).tobytes()
                 if len(piece) <= LONG:
                     self.pieces[piece] = known
             found.append(known)

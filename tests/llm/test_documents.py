@@ -3,6 +3,7 @@ are made up for the tests."""
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -180,6 +181,15 @@ def test_tokens_equal_the_library_and_decode(documents, vocabulary):
         assert (found[i]["ids"], found[i]["decoded"]) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_an_encoder_remembers_only_so_many_words(vocabulary):
+    with open(vocabulary) as f:
+        encoder = bpe.Encoder(json.load(f))
+    for i in range(0, 140_000, 1000):
+        encoder.encode(" ".join(f"{n:x}" for n in range(i, i + 1000)))
+    # Every task has an encoder of its own, beside all else that the machine holds.
+    assert 0 < len(encoder.words) + len(encoder.words.older) <= 1 << 17
+
+
 def test_length_histogram_answers_every_limit(documents, vocabulary):
     texts = ["a " * n for n in (0, 3, 3, 10, 2000)] + [None]
     limits = token_counts.context_limits(token_counts.length_histogram(documents(texts), vocabulary)).cache()
