@@ -124,9 +124,9 @@ def circuits_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     """Conformed circuits as every load sees them: one row per circuit and load.
 
     U1 segments are rolled up before they are carried over the loads in which they are current, so
-    that few rows are copied and sent on.
+    that few rows are sent on, and copied only where they arrive. All loads of a feeder lie together.
     """
-    carried = segments_by_span(feeds, calendar).withColumn(LOAD_NO, F.explode(F.sequence(LOAD_NO, "_load_last")))
+    carried = segments_by_span(feeds, calendar).repartition("circuit_id").withColumn(LOAD_NO, F.explode(F.sequence(LOAD_NO, "_load_last")))
     u1 = cf.segment_rollup(carried, extra_group=[LOAD_NO])
     u2 = _attach_load(cf.whole_feeders(_monthly_winners(feeds, "u2_circuits"), "u2_circuits"), calendar).select(*u1.columns)
     both = cf.with_circuit_key(u1.unionByName(u2), extra=[LOAD_NO])
@@ -166,7 +166,7 @@ def replay_circuit_history(feeds: Feeds, calendar: DataFrame | None = None) -> D
     """Circuit history after every monthly load, built in one plan."""
     calendar = load_calendar(feeds) if calendar is None else calendar
     spec = ENTITIES["circuit"]
-    by_load = Window.partitionBy(spec.key).orderBy(LOAD_NO)
+    by_load = Window.partitionBy("circuit_id", "source_utility").orderBy(LOAD_NO)
     return opened_by_loads(circuits_by_load(feeds, calendar), spec, by_load).select(*spec.history_columns)
 
 
