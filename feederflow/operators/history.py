@@ -154,9 +154,12 @@ def der_versions(feeds: Feeds, calendar: DataFrame, spec: EntitySpec) -> DataFra
         return opened_by_loads(cf.crosswalk_lookup(rows, feeds.der_type_map), spec, by_load)
 
     u1, u2 = (versions(n) for n in DER_FEEDS if FEEDS[n].entity == spec.name)
-    flagged = left_join_spreading_nulls(u1.unionByName(u2), circuit_first_loads(feeds), ["source_utility", "circuit_id"])
+    # As bytes, the hashes take half the room on their way.
+    sent = u1.unionByName(u2).withColumn("row_hash", F.unhex("row_hash"))
+    flagged = left_join_spreading_nulls(sent, circuit_first_loads(feeds), ["source_utility", "circuit_id"])
     return flagged.withColumns({
         "has_valid_circuit_link": F.coalesce(F.col("_first_month") <= F.col(LOAD_MONTH), F.lit(False)),
+        "row_hash": F.lower(F.hex("row_hash")),
         "der_bk": cf.business_key("source_utility", "der_id")}).select(*spec.history_columns)
 
 
