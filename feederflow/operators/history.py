@@ -25,6 +25,7 @@ from feederflow.functions import fingerprint_of
 from feederflow.model import DER_FEEDS, ENTITIES, FEED_NAMES, FEEDS, EntitySpec
 from feederflow.operators import conform as cf
 from feederflow.operators.joins import left_join_spreading_nulls
+from feederflow.session import shuffle_width
 from feederflow.sources.feeds import Feeds
 
 LOAD_MONTH = "_load_month"
@@ -75,14 +76,13 @@ def _monthly_winners(feeds: Feeds, feed: str, part: Column | None = None) -> Dat
 
     All rows of an id lie together, or those of each ``part`` of it, sorted by key and month. What
     follows a key over the loads then needs no further shuffle or sort. The number of partitions is
-    fixed: merged by their compressed size, they would be too large to be sorted in memory.
+    given: merged by their compressed size, they would be too large to be sorted in memory.
     """
     rows, spec = feeds.feed(feed), FEEDS[feed]
     parts = [] if part is None else [LOAD_PART]
     if part is not None:
         rows = rows.withColumn(LOAD_PART, part)
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = rows.repartition(n, spec.id_column, *parts)
+    together = rows.repartition(shuffle_width(rows.sparkSession), spec.id_column, *parts)
     return cf.dedup_feed(_with_month(together), feed, extra_group=[*parts, LOAD_MONTH])
 
 
@@ -124,9 +124,12 @@ def circuits_by_load(feeds: Feeds, calendar: DataFrame) -> DataFrame:
     """Conformed circuits as every load sees them: one row per circuit and load.
 
     U1 segments are rolled up before they are carried over the loads in which they are current, so
-    that few rows are sent on, and copied only where they arrive. All loads of a feeder lie together.
+    that few rows are sent on, and copied only where they arrive. All loads of a feeder lie together,
+    in a given number of partitions, as their size on arrival says little about that of the copies.
     """
-    carried = segments_by_span(feeds, calendar).repartition("circuit_id").withColumn(LOAD_NO, F.explode(F.sequence(LOAD_NO, "_load_last")))
+    spans = segments_by_span(feeds, calendar)
+    together = spans.repartition(shuffle_width(spans.sparkSession), "circuit_id")
+    carried = together.withColumn(LOAD_NO, F.explode(F.sequence(LOAD_NO, "_load_last")))
     u1 = cf.segment_rollup(carried, extra_group=[LOAD_NO])
     u2 = _attach_load(cf.whole_feeders(_monthly_winners(feeds, "u2_circuits"), "u2_circuits"), calendar).select(*u1.columns)
     both = cf.with_circuit_key(u1.unionByName(u2), extra=[LOAD_NO])

@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Rows that a task can sort in memory, also where it copies them for each load.
+ROWS_PER_PARTITION = 200_000
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feederflow",
                   checkpoint_dir: str | None = None) -> SparkSession:
@@ -33,6 +37,18 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle is dealt over before adaptive execution merges small ones."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles(spark: SparkSession, rows: int) -> None:
+    """Deal shuffles over enough partitions for tables of up to ``rows`` rows, so that none outgrows a task's memory."""
+    needed = -(-rows // ROWS_PER_PARTITION)
+    if needed > shuffle_width(spark):
+        spark.conf.set(INITIAL_PARTITIONS, str(needed))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, where jobs write their tables.
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederflow.model import FEED_NAMES
+from feederflow.session import widen_shuffles
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +49,11 @@ class Feeds:
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """Every raw feed table and the crosswalk from one folder of Parquet tables."""
+    """Every raw feed table and the crosswalk from one folder of Parquet tables.
+
+    Shuffles are made wide enough for the largest feed; its rows are counted from the files' footers.
+    """
     frames = {n: read_table(spark, folder, n) for n in FEED_NAMES}
+    names = reduce(DataFrame.unionByName, (df.select(F.lit(n).alias("feed")) for n, df in frames.items()))
+    widen_shuffles(spark, names.groupBy("feed").count().agg(F.max("count")).first()[0] or 0)
     return Feeds(**frames, der_type_map=read_table(spark, folder, "der_type_map"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, normalized
+from feederflow import session
 from feederflow.model import ENTITIES, FEEDS, LANDING_COLUMNS
 from feederflow.operators import conform as cf
 from feederflow.operators import history as hist
@@ -155,3 +156,18 @@ def test_all_loads_of_a_feeder_lie_together(spark):
     plan = hist.replay_circuit_history(feeds)._jdf.queryExecution().executedPlan().toString()
     # Nothing is moved once more to be compared with the load before.
     assert "hashpartitioning(circuit_bk" not in plan and "hashpartitioning(circuit_id#" in plan
+
+
+def test_large_feeds_are_dealt_over_more_partitions(spark, tmp_path, monkeypatch):
+    feeds = _feeds_with(spark, u2_circuits=[_circuit_row(f"F{i}", 1) for i in range(60)])
+    for name, df in [*feeds.items(), ("der_type_map", feeds.der_type_map)]:
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2)
+    try:
+        large = read_feeds(spark, str(tmp_path))
+        assert session.shuffle_width(spark) == 30
+        calendar = hist.load_calendar(large)
+        assert hist._monthly_winners(large, "u2_circuits").rdd.getNumPartitions() == 30
+        assert hist.replay_circuit_history(large, calendar).count() == 60
+    finally:
+        spark.conf.unset(session.INITIAL_PARTITIONS)
