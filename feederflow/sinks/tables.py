@@ -132,7 +132,9 @@ class Lakehouse:
     def _write_load(self, table: str, folder: str, load: int, versions: DataFrame, layout: Sequence[str]) -> None:
         schema = StructType.fromDDL(DECLARED["silver", table])
         state = F.when(F.col("is_current"), "current").otherwise("closed")
-        (align_by_name(versions, schema).withColumn("state", state).repartitionByRange(*layout).sortWithinPartitions("state", *layout)
+        # As bytes, the hashes take half the room on their way.
+        sent = align_by_name(versions, schema).withColumns({"state": state, "row_hash": F.unhex("row_hash")}).repartitionByRange(*layout)
+        (sent.withColumn("row_hash", F.lower(F.hex("row_hash"))).sortWithinPartitions("state", *layout)
          .write.mode("overwrite").partitionBy("state").parquet(f"{folder}/load={load}"))
         self.create_layers()
         try:
